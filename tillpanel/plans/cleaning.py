@@ -203,3 +203,70 @@ def quality_clean(spark: SparkSession, source: str) -> DataFrame:
     """Sales cleaned as the quality notebook does, with names and returns."""
     t = RetailTables(spark, source)
     return quality_clean_frame(t.sales(), t.items(), t.categories(), t.shops())
+
+
+# Reference SQL (DuckDB, tables as views under their names) --------------------
+
+MERGED_SHOP_SQL = "CASE shop_id WHEN 0 THEN 57 WHEN 1 THEN 58 WHEN 10 THEN 11 WHEN 39 THEN 40 ELSE shop_id END"
+PARSED_DATE_SQL = "CAST(strptime(date, '%d.%m.%Y') AS DATE)"
+
+CLEAN_SALES_SQL = f"""
+WITH m AS (
+  SELECT {PARSED_DATE_SQL} AS date, date_block_num, {MERGED_SHOP_SQL} AS shop_id, item_id,
+         item_price, item_cnt_day, line_no
+  FROM sales_train),
+f AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY date, shop_id, item_id ORDER BY line_no) = 1),
+k AS (SELECT * FROM f WHERE item_price >= 0 AND item_cnt_day >= 0 AND year(date) BETWEEN 2013 AND 2015),
+b AS (SELECT quantile_cont(item_cnt_day, 0.01) AS qlo, quantile_cont(item_cnt_day, 0.99) AS qhi,
+             quantile_cont(item_price, 0.01) AS plo, quantile_cont(item_price, 0.99) AS phi FROM k)
+SELECT date, shop_id, item_id, date_block_num,
+       least(greatest(item_cnt_day, qlo), qhi) AS item_cnt_day,
+       least(greatest(item_price, plo), phi) AS item_price
+FROM k CROSS JOIN b
+"""
+
+CLEAN_SALES_LEGACY_SQL = f"""
+WITH n AS (SELECT * FROM sales_train WHERE item_price >= 0 AND item_cnt_day >= 0),
+m AS (SELECT {PARSED_DATE_SQL} AS date, date_block_num, shop_id, item_id, item_price, item_cnt_day, line_no FROM n),
+f AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY date, shop_id, item_id ORDER BY line_no) = 1)
+SELECT date, shop_id, item_id, date_block_num, item_cnt_day, item_price
+FROM f WHERE year(date) BETWEEN 2013 AND 2015
+"""
+
+CLEANING_AUDIT_SQL = f"""
+WITH m AS (
+  SELECT {PARSED_DATE_SQL} AS date, {MERGED_SHOP_SQL} AS shop_id, item_id, item_price, item_cnt_day, line_no
+  FROM sales_train),
+r AS (SELECT *, row_number() OVER (PARTITION BY date, shop_id, item_id ORDER BY line_no) AS rn FROM m),
+t AS (
+  SELECT CASE WHEN rn > 1 THEN 'duplicate'
+              WHEN NOT coalesce(item_price >= 0 AND item_cnt_day >= 0, false) THEN 'negative'
+              WHEN year(date) NOT BETWEEN 2013 AND 2015 THEN 'outside_years'
+              ELSE 'kept' END AS reason
+  FROM r),
+reasons AS (SELECT * FROM (VALUES ('duplicate'), ('negative'), ('outside_years'), ('kept')) v(reason))
+SELECT reasons.reason, CAST(count(t.reason) AS BIGINT) AS rows
+FROM reasons LEFT JOIN t ON t.reason = reasons.reason GROUP BY reasons.reason
+"""
+
+QUALITY_CLEAN_SQL = f"""
+WITH m AS (
+  SELECT {PARSED_DATE_SQL} AS date, date_block_num, {MERGED_SHOP_SQL} AS shop_id, item_id,
+         item_price, item_cnt_day, line_no
+  FROM sales_train),
+g AS (
+  SELECT date, date_block_num, shop_id, item_id, item_price, item_cnt_day * count(*) AS item_cnt_day, line_no
+  FROM m GROUP BY date, date_block_num, shop_id, item_id, item_price, item_cnt_day, line_no),
+k AS (
+  SELECT date, date_block_num, shop_id, item_id,
+         CASE WHEN item_price > 50000 THEN 50000.0 ELSE item_price END AS item_price,
+         item_cnt_day, line_no,
+         CASE WHEN item_cnt_day < 0 THEN -item_cnt_day ELSE 0.0 END AS returns
+  FROM g WHERE item_price > 0)
+SELECT k.date, k.date_block_num, k.shop_id, k.item_id, k.item_price, k.item_cnt_day, k.line_no,
+       i.item_name, i.item_category_id, c.item_category_name, h.shop_name, k.returns
+FROM k
+LEFT JOIN item_catalog i ON k.item_id = i.item_id
+LEFT JOIN item_categories c ON i.item_category_id = c.item_category_id
+LEFT JOIN shops h ON k.shop_id = h.shop_id
+"""

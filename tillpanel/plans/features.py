@@ -19,7 +19,7 @@ from tillpanel.operators.windows import (
     item_mean_excluding_last,
     price_change,
 )
-from tillpanel.plans.cleaning import clean_sales_frame
+from tillpanel.plans.cleaning import CLEAN_SALES_SQL, clean_sales_frame
 from tillpanel.sources.tables import RetailTables
 
 QTY_LAGS = (1, 2, 3, 12)
@@ -170,3 +170,119 @@ def normalize_catalog_names(spark: SparkSession, source: str) -> DataFrame:
     """Item lookup with lower-cased, trimmed item and category names."""
     t = RetailTables(spark, source)
     return normalize_catalog_names_frame(t.items(), t.categories())
+
+
+# Reference SQL (DuckDB, tables as views under their names) --------------------
+
+# Unicode white space, for DuckDB's regular expressions.
+_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_NOT_WS = _WS.replace("[", "[^", 1)
+
+
+def _norm_sql(col: str) -> str:
+    return f"lower(regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g'))"
+
+
+def _token_sql(col: str, i: int, default: str | None) -> str:
+    tok = f"regexp_extract_all({col}, '{_NOT_WS}+')[{i}]"
+    return f"coalesce({tok}, '{default}')" if default is not None else tok
+
+
+def monthly_sales_sql(clean_sql: str) -> str:
+    return f"""
+SELECT date_block_num, shop_id, item_id,
+       CAST(sum(coalesce(item_cnt_day, 0)) AS DOUBLE) AS item_cnt_month,
+       avg(coalesce(item_price, 0)) AS item_price
+FROM ({clean_sql}) c GROUP BY date_block_num, shop_id, item_id
+"""
+
+
+def cumulative_grid_sql(monthly_sql: str) -> str:
+    return f"""
+WITH ms AS ({monthly_sql}),
+kp AS (SELECT shop_id, item_id, min(date_block_num) AS fb FROM ms GROUP BY shop_id, item_id),
+b AS (SELECT DISTINCT date_block_num FROM ms)
+SELECT b.date_block_num, kp.shop_id, kp.item_id,
+       coalesce(ms.item_cnt_month, 0.0) AS item_cnt_month, coalesce(ms.item_price, 0.0) AS item_price
+FROM kp JOIN b ON b.date_block_num >= kp.fb
+LEFT JOIN ms ON ms.date_block_num = b.date_block_num AND ms.shop_id = kp.shop_id AND ms.item_id = kp.item_id
+"""
+
+
+def build_features_sql(clean_sql: str) -> str:
+    pair = "PARTITION BY shop_id, item_id ORDER BY date_block_num"
+    medians = ",\n".join(
+        f"  CASE WHEN count(*) OVER ({pair} ROWS BETWEEN {w} PRECEDING AND 1 PRECEDING) = {w} "
+        f"THEN median(item_cnt_month) OVER ({pair} ROWS BETWEEN {w} PRECEDING AND 1 PRECEDING) END AS rm{w}"
+        for w in (3, 6)
+    )
+    return f"""
+WITH g AS ({cumulative_grid_sql(monthly_sales_sql(clean_sql))}),
+w AS (
+  SELECT g.*,
+    lag(item_cnt_month, 1) OVER ({pair}) AS l1, lag(item_cnt_month, 2) OVER ({pair}) AS l2,
+    lag(item_cnt_month, 3) OVER ({pair}) AS l3, lag(item_cnt_month, 12) OVER ({pair}) AS l12,
+    lag(item_price, 1) OVER ({pair}) AS pl1,
+{medians},
+    item_price - lag(item_price, 1) OVER ({pair}) AS pc,
+    min(item_price) OVER (PARTITION BY item_id) AS mn, max(item_price) OVER (PARTITION BY item_id) AS mx,
+    (sum(item_cnt_month) OVER (PARTITION BY item_id)
+      - last_value(item_cnt_month) OVER (PARTITION BY item_id ORDER BY shop_id, date_block_num
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+      / nullif(count(*) OVER (PARTITION BY item_id) - 1, 0) AS ia
+  FROM g),
+names AS (
+  SELECT i.item_id, {_norm_sql('i.item_name')} AS item_name, i.item_category_id,
+         {_norm_sql('c.item_category_name')} AS item_category_name
+  FROM item_catalog i LEFT JOIN item_categories c ON i.item_category_id = c.item_category_id),
+sh AS (SELECT shop_id, shop_name, {_token_sql('shop_name', 1, 'unknown')} AS city,
+              {_token_sql('shop_name', 2, 'unknown')} AS type_of_shop FROM shops)
+SELECT w.date_block_num, w.shop_id, w.item_id, w.item_cnt_month, w.item_price,
+       names.item_name, names.item_category_id, names.item_category_name, sh.shop_name, sh.city, sh.type_of_shop,
+       CASE WHEN date_block_num % 12 + 1 IN (12, 1, 2) THEN 'winter' WHEN date_block_num % 12 + 1 IN (3, 4, 5) THEN 'spring'
+            WHEN date_block_num % 12 + 1 IN (6, 7, 8) THEN 'summer' ELSE 'autumn' END AS season,
+       sin(2 * pi() * (date_block_num % 12 + 1) / 12) AS month_sin, cos(2 * pi() * (date_block_num % 12 + 1) / 12) AS month_cos,
+       coalesce(l1, 0.0) AS item_cnt_month_lag_1, coalesce(l2, 0.0) AS item_cnt_month_lag_2,
+       coalesce(l3, 0.0) AS item_cnt_month_lag_3, coalesce(l12, 0.0) AS item_cnt_month_lag_12,
+       coalesce(pl1, 0.0) AS item_price_lag_1, coalesce(rm3, 0.0) AS rolling_median_3, coalesce(rm6, 0.0) AS rolling_median_6,
+       coalesce(ia, 0.0) AS item_avg_sales_month_lag1, coalesce(l1, 0.0) AS shop_item_avg_lag1,
+       ln(1 + coalesce(l1, 0.0)) AS log_item_cnt_month_lag_1, coalesce(pc, 0.0) AS price_change,
+       coalesce(round(pc, 6) > 0, false) AS price_increasing,
+       mn AS item_min_price, mx AS item_max_price, mx - mn AS price_range
+FROM w LEFT JOIN names ON w.item_id = names.item_id LEFT JOIN sh ON w.shop_id = sh.shop_id
+"""
+
+
+def _clipped_clean_sql(clean_sql: str) -> str:
+    return f"""
+WITH c AS ({clean_sql}),
+b AS (SELECT quantile_cont(item_cnt_day, 0.01) AS qlo, quantile_cont(item_cnt_day, 0.99) AS qhi,
+             quantile_cont(item_price, 0.01) AS plo, quantile_cont(item_price, 0.99) AS phi FROM c)
+SELECT date, shop_id, item_id, date_block_num,
+       least(greatest(item_cnt_day, qlo), qhi) AS item_cnt_day, least(greatest(item_price, plo), phi) AS item_price
+FROM c CROSS JOIN b
+"""
+
+
+MONTHLY_SALES_SQL = monthly_sales_sql(CLEAN_SALES_SQL)
+KNOWN_PAIRS_SQL = f"""
+SELECT shop_id, item_id, min(date_block_num) AS first_block, CAST(count(*) AS BIGINT) AS n_blocks
+FROM ({MONTHLY_SALES_SQL}) ms GROUP BY shop_id, item_id
+"""
+CUMULATIVE_GRID_SQL = cumulative_grid_sql(MONTHLY_SALES_SQL)
+BUILD_FEATURES_SQL = build_features_sql(CLEAN_SALES_SQL)
+BUILD_FEATURES_WINSORIZED_SQL = f"""
+SELECT date_block_num, shop_id, item_id, item_cnt_month, item_price, item_cnt_month_lag_1, rolling_median_3,
+       item_avg_sales_month_lag1, price_change, price_increasing, item_min_price, item_max_price
+FROM ({build_features_sql(_clipped_clean_sql(CLEAN_SALES_SQL))})
+"""
+SHOP_NAME_PARTS_SQL = f"""
+SELECT shop_id, shop_name, {_token_sql('shop_name', 1, 'unknown')} AS city,
+       {_token_sql('shop_name', 2, 'unknown')} AS type_of_shop
+FROM shops
+"""
+NORMALIZE_CATALOG_NAMES_SQL = f"""
+SELECT i.item_id, {_norm_sql('i.item_name')} AS item_name, i.item_category_id,
+       {_norm_sql('c.item_category_name')} AS item_category_name
+FROM item_catalog i LEFT JOIN item_categories c ON i.item_category_id = c.item_category_id
+"""
