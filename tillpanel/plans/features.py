@@ -12,11 +12,11 @@ from tillpanel.functions.names import name_token, normalize_name
 from tillpanel.operators import grid as G
 from tillpanel.operators.cleaning import fill_nulls, winsorize
 from tillpanel.operators.windows import (
-    W_ITEM_ALL,
-    W_PAIR,
     add_lags,
     add_trailing_medians,
     item_mean_excluding_last,
+    item_window_all,
+    pair_window,
     price_change,
 )
 from tillpanel.plans.cleaning import CLEAN_SALES_SQL, clean_sales_frame
@@ -82,19 +82,20 @@ def panel_features(grid: DataFrame, lags: Sequence[int] = QTY_LAGS, windows: Seq
     Pair features look back over the pair's grid rows; item features are
     constants over all of an item's rows.  Rows lacking the history get 0.
     """
-    panel = add_lags(grid, "item_cnt_month", lags, W_PAIR)
-    panel = add_lags(panel, "item_price", (1,), W_PAIR)
-    panel = add_trailing_medians(panel, "item_cnt_month", windows, W_PAIR)
-    change, increasing = price_change("item_price", W_PAIR)
+    w_pair, w_item = pair_window(), item_window_all()
+    panel = add_lags(grid, "item_cnt_month", lags, w_pair)
+    panel = add_lags(panel, "item_price", (1,), w_pair)
+    panel = add_trailing_medians(panel, "item_cnt_month", windows, w_pair)
+    change, increasing = price_change("item_price", w_pair)
     panel = panel.withColumns(
         {
-            "item_avg_sales_month_lag1": item_mean_excluding_last("item_cnt_month", W_ITEM_ALL),
+            "item_avg_sales_month_lag1": item_mean_excluding_last("item_cnt_month", w_item),
             "shop_item_avg_lag1": F.col("item_cnt_month_lag_1"),
             "log_item_cnt_month_lag_1": F.log1p(F.coalesce(F.col("item_cnt_month_lag_1"), F.lit(0.0))),
             "price_change": change,
             "price_increasing": increasing,
-            "item_min_price": F.min("item_price").over(W_ITEM_ALL),
-            "item_max_price": F.max("item_price").over(W_ITEM_ALL),
+            "item_min_price": F.min("item_price").over(w_item),
+            "item_max_price": F.max("item_price").over(w_item),
         }
     ).withColumn("price_range", F.col("item_max_price") - F.col("item_min_price"))
     return fill_nulls(panel, HISTORY_FEATURES, 0.0)
@@ -179,11 +180,11 @@ _WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{
 _NOT_WS = _WS.replace("[", "[^", 1)
 
 
-def _norm_sql(col: str) -> str:
+def normalized_sql(col: str) -> str:
     return f"lower(regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g'))"
 
 
-def _token_sql(col: str, i: int, default: str | None) -> str:
+def token_sql(col: str, i: int, default: str | None) -> str:
     tok = f"regexp_extract_all({col}, '{_NOT_WS}+')[{i}]"
     return f"coalesce({tok}, '{default}')" if default is not None else tok
 
@@ -232,11 +233,11 @@ w AS (
       / nullif(count(*) OVER (PARTITION BY item_id) - 1, 0) AS ia
   FROM g),
 names AS (
-  SELECT i.item_id, {_norm_sql('i.item_name')} AS item_name, i.item_category_id,
-         {_norm_sql('c.item_category_name')} AS item_category_name
+  SELECT i.item_id, {normalized_sql('i.item_name')} AS item_name, i.item_category_id,
+         {normalized_sql('c.item_category_name')} AS item_category_name
   FROM item_catalog i LEFT JOIN item_categories c ON i.item_category_id = c.item_category_id),
-sh AS (SELECT shop_id, shop_name, {_token_sql('shop_name', 1, 'unknown')} AS city,
-              {_token_sql('shop_name', 2, 'unknown')} AS type_of_shop FROM shops)
+sh AS (SELECT shop_id, shop_name, {token_sql('shop_name', 1, 'unknown')} AS city,
+              {token_sql('shop_name', 2, 'unknown')} AS type_of_shop FROM shops)
 SELECT w.date_block_num, w.shop_id, w.item_id, w.item_cnt_month, w.item_price,
        names.item_name, names.item_category_id, names.item_category_name, sh.shop_name, sh.city, sh.type_of_shop,
        CASE WHEN date_block_num % 12 + 1 IN (12, 1, 2) THEN 'winter' WHEN date_block_num % 12 + 1 IN (3, 4, 5) THEN 'spring'
@@ -277,12 +278,12 @@ SELECT date_block_num, shop_id, item_id, item_cnt_month, item_price, item_cnt_mo
 FROM ({build_features_sql(_clipped_clean_sql(CLEAN_SALES_SQL))})
 """
 SHOP_NAME_PARTS_SQL = f"""
-SELECT shop_id, shop_name, {_token_sql('shop_name', 1, 'unknown')} AS city,
-       {_token_sql('shop_name', 2, 'unknown')} AS type_of_shop
+SELECT shop_id, shop_name, {token_sql('shop_name', 1, 'unknown')} AS city,
+       {token_sql('shop_name', 2, 'unknown')} AS type_of_shop
 FROM shops
 """
 NORMALIZE_CATALOG_NAMES_SQL = f"""
-SELECT i.item_id, {_norm_sql('i.item_name')} AS item_name, i.item_category_id,
-       {_norm_sql('c.item_category_name')} AS item_category_name
+SELECT i.item_id, {normalized_sql('i.item_name')} AS item_name, i.item_category_id,
+       {normalized_sql('c.item_category_name')} AS item_category_name
 FROM item_catalog i LEFT JOIN item_categories c ON i.item_category_id = c.item_category_id
 """

@@ -102,3 +102,74 @@ def quality_profile_frame(sales: DataFrame, years: tuple[int, int] = (2013, 2015
 def quality_profile(spark: SparkSession, source: str) -> DataFrame:
     """One-pass style data-quality report on the raw export."""
     return quality_profile_frame(RetailTables(spark, source).sales())
+
+
+# Reference SQL (DuckDB, tables as views under their names) --------------------
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count FROM sales_train"
+    for c in ("date", "date_block_num", "shop_id", "item_id", "item_price", "item_cnt_day", "line_no")
+)
+
+ROWS_WITH_NULLS_SQL = """
+SELECT * FROM sales_train
+WHERE date IS NULL OR date_block_num IS NULL OR shop_id IS NULL OR item_id IS NULL
+   OR item_price IS NULL OR item_cnt_day IS NULL OR line_no IS NULL
+"""
+
+DUPLICATE_ROWS_SQL = """
+SELECT date, date_block_num, shop_id, item_id, item_price, item_cnt_day,
+       CAST(count(*) AS BIGINT) AS copies, CAST(count(*) - 1 AS BIGINT) AS surplus
+FROM sales_train GROUP BY date, date_block_num, shop_id, item_id, item_price, item_cnt_day
+HAVING count(*) > 1
+"""
+
+SALE_DATE_RANGE_SQL = """
+SELECT CAST(min(strptime(date, '%d.%m.%Y')) AS DATE) AS first_date, CAST(max(strptime(date, '%d.%m.%Y')) AS DATE) AS last_date
+FROM sales_train
+"""
+
+ROWS_AT_MAX_PRICE_SQL = """
+SELECT * FROM sales_train WHERE item_price = (SELECT max(item_price) FROM sales_train)
+"""
+
+PRICE_BOX_STATS_SQL = """
+WITH l AS (
+  SELECT 'item_cnt_day' AS measure, item_cnt_day AS v FROM sales_train WHERE item_cnt_day IS NOT NULL
+  UNION ALL SELECT 'item_price', item_price FROM sales_train WHERE item_price IS NOT NULL),
+q AS (SELECT measure, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+      FROM l GROUP BY measure),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.measure, f.q1, f.median, f.q3,
+       min(l.v) FILTER (WHERE l.v >= f.lo) AS lower_whisker, max(l.v) FILTER (WHERE l.v <= f.hi) AS upper_whisker,
+       CAST(count(*) FILTER (WHERE l.v < f.lo OR l.v > f.hi) AS BIGINT) AS outliers
+FROM l JOIN f ON l.measure = f.measure GROUP BY f.measure, f.q1, f.median, f.q3
+"""
+
+QUALITY_PROFILE_SQL = """
+WITH s AS (SELECT *, CAST(strptime(date, '%d.%m.%Y') AS DATE) AS d FROM sales_train),
+late AS (
+  SELECT date_block_num < max(date_block_num) OVER (ORDER BY line_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS is_late
+  FROM s),
+dup AS (SELECT count(*) - 1 AS surplus FROM s GROUP BY date, date_block_num, shop_id, item_id, item_price, item_cnt_day),
+rep AS (SELECT count(*) - 1 AS extra FROM s GROUP BY d, shop_id, item_id),
+m AS (
+  SELECT count(*) AS lines,
+         count(*) FILTER (WHERE item_price IS NULL) AS null_item_price,
+         count(*) FILTER (WHERE item_cnt_day IS NULL) AS null_item_cnt_day,
+         (SELECT sum(surplus) FROM dup) AS surplus_copies,
+         (SELECT sum(extra) FROM rep) AS repeated_keys,
+         count(*) FILTER (WHERE item_price < 0) AS negative_price,
+         count(*) FILTER (WHERE item_cnt_day < 0) AS returns,
+         count(*) FILTER (WHERE year(d) NOT BETWEEN 2013 AND 2015) AS outside_years,
+         count(*) FILTER (WHERE shop_id IN (0, 1, 10, 39)) AS merged_shop_lines,
+         (SELECT count(*) FILTER (WHERE is_late) FROM late) AS late_lines,
+         count(*) FILTER (WHERE item_price > 400000) AS price_above_400000,
+         count(*) FILTER (WHERE item_cnt_day > 3000) AS quantity_above_3000,
+         count(DISTINCT line_no) AS distinct_line_no
+  FROM s)
+SELECT metric, CAST(value AS BIGINT) AS value FROM m
+UNPIVOT (value FOR metric IN (lines, null_item_price, null_item_cnt_day, surplus_copies, repeated_keys,
+         negative_price, returns, outside_years, merged_shop_lines, late_lines, price_above_400000,
+         quantity_above_3000, distinct_line_no))
+"""
