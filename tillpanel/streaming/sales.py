@@ -11,19 +11,18 @@ written as a change log: every micro-batch writes the rows it updated into
 its own ``batch_id=<n>`` folder, replacing that folder if the batch is
 re-run after a failure, so the write is idempotent.  ``read_latest`` turns
 the log into the current table by keeping each key's row from the latest
-batch.  The first-line stream only ever appends, through the file sink.
+batch.  The first-line stream only ever appends: each batch adds its own folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillpanel.functions.dates import strict_day_first
 from tillpanel.functions.shops import SHOP_MERGES, merge_shop_ids
@@ -111,7 +110,42 @@ FIRST_LINE_SCHEMA = T.StructType(
         T.StructField("line_no", T.LongType()),
     ]
 )
-EMITTED_SCHEMA = T.StructType([T.StructField("emitted", T.BooleanType())])
+SALE_MONTH = "sale_month"
+# The stored layout: the line columns plus the two folder levels.
+STORED_FIRST_LINES = T.StructType(
+    FIRST_LINE_SCHEMA.fields
+    + [T.StructField("batch_id", T.LongType()), T.StructField(SALE_MONTH, T.StringType())]
+)
+
+
+def _emitted_before(spark: SparkSession, output: str, batch_id: int, months: list) -> DataFrame | None:
+    """Keys that earlier batches wrote, read only from the sale months in ``months``."""
+    try:
+        emitted = spark.read.schema(STORED_FIRST_LINES).parquet(output)
+    except AnalysisException:
+        return None  # nothing written yet
+    in_months = F.col(SALE_MONTH).isin([m for m in months if m is not None])
+    if None in months:
+        in_months = in_months | F.col(SALE_MONTH).isNull()
+    return emitted.where(in_months & (F.col("batch_id") < batch_id)).select(*DAILY_KEY)
+
+
+def _first_lines_writer(output: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Lowest line number per key inside the batch; min_by combines map-side,
+        # so a key holding many lines never sits in one task.
+        firsts = batch.groupBy(*DAILY_KEY).agg(
+            F.min_by(F.struct(*FIRST_LINE_COLUMNS), "line_no").alias("line")
+        ).select("line.*")
+        firsts = firsts.withColumn(SALE_MONTH, F.date_format("date", "yyyy-MM"))
+        months = [r[0] for r in batch.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
+        emitted = _emitted_before(batch.sparkSession, output, batch_id, months)
+        if emitted is not None:
+            same_key = [firsts[k].eqNullSafe(emitted[k]) for k in DAILY_KEY]
+            firsts = firsts.join(emitted, same_key[0] & same_key[1] & same_key[2], "left_anti")
+        firsts.write.mode("overwrite").partitionBy(SALE_MONTH).parquet(f"{output}/batch_id={batch_id}")
+
+    return write
 
 
 def first_lines_query(
@@ -121,44 +155,28 @@ def first_lines_query(
     merges: dict[int, int] | None = None,
     once: bool = True,
 ) -> StreamingQuery:
-    """Append-only stream of the first line per (day, merged shop, item).
+    """Append-only table of the first line per (day, merged shop, item).
 
     Lines must arrive in ``line_no`` order across batches; within a batch the
-    lowest line number of a key wins.  The state remembers which keys were
-    emitted, so later lines and re-sent copies are dropped, also after a
-    restart; the file sink commits each batch exactly once.  The per-key
-    function is a closure, so it travels to the Python workers by value.
+    lowest line number of a key wins.  Each micro-batch keeps its first line
+    per key, drops the keys that earlier batches already wrote (read back from
+    the output, pruned to the sale months the batch touches) and writes the
+    rest into its own ``batch_id=<n>/sale_month=<yyyy-MM>`` folders.  Earlier
+    batches' files are never touched; a batch re-run after a failure replaces
+    only its own folder and ignores it when looking for earlier keys, so a
+    restart neither repeats nor loses a key.  All of it runs in the JVM: no
+    per-key Python state.
     """
-    columns = list(FIRST_LINE_COLUMNS)
-
-    def emit_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Per key: the lowest line number of the first batch holding the key, once.
-        if state.exists:
-            return
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        state.update((True,))
-        yield rows.sort_values("line_no", kind="stable").head(1)[columns]
-
     staged = merge_shop_ids(lines, "shop_id", SHOP_MERGES if merges is None else merges)
     staged = staged.withColumn("date", strict_day_first("date")).select(*FIRST_LINE_COLUMNS)
-    firsts = staged.groupBy(*DAILY_KEY).applyInPandasWithState(
-        emit_first, FIRST_LINE_SCHEMA, EMITTED_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = (
-        firsts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", output)
-    )
+    writer = staged.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(_first_lines_writer(output))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_first_lines(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(FIRST_LINE_SCHEMA).parquet(output)
+    return spark.read.schema(STORED_FIRST_LINES).parquet(output).select(*FIRST_LINE_COLUMNS)
 
 
 def run_to_end(query: StreamingQuery) -> None:
