@@ -15,7 +15,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CELL_KEY = ("date_block_num", "shop_id", "item_id")
@@ -38,13 +38,17 @@ def by_item(cells: DataFrame) -> DataFrame:
     return cells.repartition("item_id")
 
 
-def observed_blocks(cells: DataFrame) -> DataFrame:
-    """Distinct month blocks with any cell, as one row holding a sorted array.
+def observed_blocks(cells: DataFrame) -> Column:
+    """Distinct month blocks with any cell, as a sorted array (a scalar subquery).
 
-    Its size is bounded by the number of months in the export, so it is
-    safe to broadcast.
+    Its size is bounded by the number of months in the export.
     """
-    return cells.agg(F.array_sort(F.collect_set("date_block_num")).alias("blocks"))
+    return cells.agg(F.array_sort(F.collect_set("date_block_num"))).scalar()
+
+
+def observed_shops(cells: DataFrame) -> Column:
+    """Distinct shops with any cell, as a sorted array (a scalar subquery)."""
+    return cells.agg(F.array_sort(F.collect_set("shop_id"))).scalar()
 
 
 def known_pairs(cells: DataFrame) -> DataFrame:
@@ -61,8 +65,8 @@ def cumulative_grid(cells: DataFrame) -> DataFrame:
     A pair gets a row for each observed block at or after its first block;
     cells it lacks get quantity 0 and price 0.  A block with no sale
     anywhere is not observed and gets no rows.  Built from one aggregate
-    per pair (its cells, at most one per month, as a map) and a broadcast of
-    the observed blocks; no join against the fact rows.
+    per pair (its cells, at most one per month, as a map) exploded over the
+    observed blocks; no join at all.
     """
     parted = by_item(cells)
     blocks = observed_blocks(cells)
@@ -72,10 +76,8 @@ def cumulative_grid(cells: DataFrame) -> DataFrame:
             F.collect_list(F.struct("date_block_num", F.struct("item_cnt_month", "item_price")))
         ).alias("_cells"),
     )
-    grid = pairs.crossJoin(F.broadcast(blocks)).select(
-        *PAIR,
-        "_cells",
-        F.explode(F.filter("blocks", lambda b: b >= F.col("_first"))).alias("date_block_num"),
+    grid = pairs.select(*PAIR, "_cells", "_first", F.explode(blocks).alias("date_block_num")).where(
+        F.col("date_block_num") >= F.col("_first")
     )
     cell = F.col("_cells")[F.col("date_block_num")]
     return grid.select(
@@ -86,28 +88,16 @@ def cumulative_grid(cells: DataFrame) -> DataFrame:
     )
 
 
-def observed_blocks_and_shops(cells: DataFrame) -> DataFrame:
-    """Every (observed block, shop with a cell) combination.
-
-    Bounded by months x shops, a product of two small dimensions, so it is
-    broadcast to the item side.
-    """
-    blocks = cells.select("date_block_num").distinct()
-    shops = cells.select("shop_id").distinct()
-    return blocks.crossJoin(shops)
-
-
 def full_grid(cells: DataFrame) -> DataFrame:
     """Every observed block x every shop x every item found among the cells.
 
     Quantity is the cell's, or 0 where there is no cell; price is the
     cell's mean, or null.  Each item's cells are gathered into one map (at
-    most months x shops entries) and the broadcast block x shop frame is
-    laid over it, so the product is formed item by item without a join
-    against the fact rows.
+    most months x shops entries) and exploded over the observed blocks and
+    shops (two small arrays), so the product is formed item by item without
+    any join.
     """
     parted = by_item(cells)
-    frame = F.broadcast(observed_blocks_and_shops(cells))
     items = parted.groupBy("item_id").agg(
         F.map_from_entries(
             F.collect_list(
@@ -118,7 +108,11 @@ def full_grid(cells: DataFrame) -> DataFrame:
             )
         ).alias("_cells")
     )
-    grid = items.crossJoin(frame)
+    grid = items.select(
+        "item_id",
+        "_cells",
+        F.explode(observed_blocks(cells)).alias("date_block_num"),
+    ).select("*", F.explode(observed_shops(cells)).alias("shop_id"))
     cell = F.col("_cells")[F.struct("date_block_num", "shop_id")]
     return grid.select(
         "date_block_num",

@@ -304,7 +304,7 @@ def missing_top_categories(spark: SparkSession, source: str, k: int = 10) -> Dat
     with_names = pairs.join(shops, "shop_id").join(cats, "item_id", "left")
     shop_names = with_names.select("shop_name").distinct()
     assortment = with_names.where(F.col("item_category_name").isNotNull()).select("shop_name", "item_category_name").distinct()
-    wanted = shop_names.crossJoin(F.broadcast(top)).select("shop_name", F.explode("_top").alias("item_category_name"))
+    wanted = shop_names.select("shop_name", F.explode(top.scalar()).alias("item_category_name"))
     return wanted.join(assortment, ["shop_name", "item_category_name"], "left_anti")
 
 

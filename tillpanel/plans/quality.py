@@ -70,7 +70,8 @@ def quality_profile_frame(sales: DataFrame, years: tuple[int, int] = (2013, 2015
 
     Row-level counts share one aggregate; copies, repeated keys, distinct
     line numbers and late lines each need their own grouping, computed as
-    one-row aggregates and combined into a single row before unstacking.
+    one-row aggregates and attached to that row as scalar subqueries before
+    unstacking.
     """
     price, qty = F.col("item_price"), F.col("item_cnt_day")
     day = parse_day_first("date")
@@ -93,7 +94,10 @@ def quality_profile_frame(sales: DataFrame, years: tuple[int, int] = (2013, 2015
     )
     distinct_lines = sales.select("line_no").distinct().agg(F.count("line_no").alias("distinct_line_no"))
     late = Q.late_line_flags(sales.select("line_no", "date_block_num")).agg(F.count_if("late").alias("late_lines"))
-    row = flat.crossJoin(surplus).crossJoin(repeated).crossJoin(distinct_lines).crossJoin(late)
+    row = flat.select(
+        "*",
+        *[one.scalar().alias(one.columns[0]) for one in (surplus, repeated, distinct_lines, late)],
+    )
     return row.select(
         F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("bigint").alias("value")) for m in PROFILE_METRICS]))
     )
