@@ -20,6 +20,7 @@ from tillpanel.operators.windows import (
     price_change,
 )
 from tillpanel.plans.cleaning import CLEAN_SALES_SQL, clean_sales_frame
+from tillpanel.sources.files import checkpoint_table
 from tillpanel.sources.tables import RetailTables
 
 QTY_LAGS = (1, 2, 3, 12)
@@ -101,20 +102,35 @@ def panel_features(grid: DataFrame, lags: Sequence[int] = QTY_LAGS, windows: Seq
     return fill_nulls(panel, HISTORY_FEATURES, 0.0)
 
 
+def staged_cells(daily: DataFrame, stage: bool = True) -> DataFrame:
+    """Monthly cells, saved to the shared folder and read back when ``stage``.
+
+    The grids read the cells more than once (the per-pair or per-item
+    aggregate, and the observed months and shops as scalar subqueries).
+    The cells are far smaller than the daily lines, so saving them once is
+    cheaper than re-running the dedupe and cleaning for every reader, and a
+    lost executor re-reads the saved files instead of the raw export.
+    """
+    cells = G.monthly_cells(daily)
+    return checkpoint_table(cells, "cells") if stage else cells
+
+
 def build_features_frame(
     clean: DataFrame,
     items: DataFrame,
     categories: DataFrame,
     shops: DataFrame,
     clip_daily: bool = False,
+    stage: bool = True,
 ) -> DataFrame:
     """The month x shop x item training panel with all features and names.
 
     ``clip_daily`` first clips daily quantity, then price, to their own
     1% / 99% quantiles over the input rows (the legacy feature job).
+    ``stage`` saves the monthly cells once (see ``staged_cells``).
     """
     daily = winsorize(clean, ("item_cnt_day", "item_price")) if clip_daily else clean
-    cells = G.monthly_cells(daily)
+    cells = staged_cells(daily, stage)
     panel = panel_features(G.cumulative_grid(cells))
     names = normalize_catalog_names_frame(items, categories)
     shop_parts = shop_name_parts_frame(shops)
@@ -142,7 +158,7 @@ def known_pairs(spark: SparkSession, source: str) -> DataFrame:
 
 def cumulative_grid(spark: SparkSession, source: str) -> DataFrame:
     """Every known pair in every observed block from its first sale on."""
-    return G.cumulative_grid(G.monthly_cells(_clean(spark, source)))
+    return G.cumulative_grid(staged_cells(_clean(spark, source)))
 
 
 def build_features(spark: SparkSession, source: str) -> DataFrame:
