@@ -233,3 +233,21 @@ def test_sales_contract_rejects_extra_and_uncastable_columns(spark):
 def test_log_of_minus_one_is_missing(spark):
     assert spark.range(1).select(F.log1p(F.lit(-1.0))).first()[0] is None
     assert math.isclose(spark.range(1).select(F.log1p(F.lit(1.0))).first()[0], math.log(2))
+
+
+def test_unique_check_reports_every_copy_after_the_first(spark):
+    from tillpanel.operators.contracts import ColumnRule, Contract
+
+    contract = Contract(
+        name="pairs",
+        columns=(ColumnRule("shop_id", "bigint", nullable=True), ColumnRule("item_id", "bigint")),
+        key=(("shop_id", "bigint"), ("item_id", "bigint")),
+        unique=("shop_id", "item_id"),
+    )
+    rows = [(1, 5), (1, 5), (1, 5), (None, 5), (None, 5), (2, 5)]
+    df = spark.createDataFrame(rows, "shop_id bigint, item_id bigint")
+    got = sorted(
+        (r["shop_id"] if r["shop_id"] is not None else -1, r["failure_value"])
+        for r in failure_cases(df, contract).where(F.col("check_name") == "unique").collect()
+    )
+    assert got == [(-1, "5"), (1, "1,5"), (1, "1,5")]
