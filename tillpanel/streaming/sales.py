@@ -111,23 +111,28 @@ FIRST_LINE_SCHEMA = T.StructType(
     ]
 )
 SALE_MONTH = "sale_month"
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  # the folder name Spark gives a null partition value
 # The stored layout: the line columns plus the two folder levels.
 STORED_FIRST_LINES = T.StructType(
     FIRST_LINE_SCHEMA.fields
-    + [T.StructField("batch_id", T.LongType()), T.StructField(SALE_MONTH, T.StringType())]
+    + [T.StructField(SALE_MONTH, T.StringType()), T.StructField("batch_id", T.LongType())]
 )
 
 
 def _emitted_before(spark: SparkSession, output: str, batch_id: int, months: list) -> DataFrame | None:
-    """Keys that earlier batches wrote, read only from the sale months in ``months``."""
+    """Keys that earlier batches wrote, listing and reading only the month folders in ``months``."""
+    if not months:
+        return None
+    names = sorted(NO_MONTH if m is None else m for m in months)
     try:
-        emitted = spark.read.schema(STORED_FIRST_LINES).parquet(output)
+        emitted = (
+            spark.read.schema(STORED_FIRST_LINES)
+            .option("basePath", output)
+            .parquet(f"{output}/{SALE_MONTH}={{{','.join(names)}}}")
+        )
     except AnalysisException:
-        return None  # nothing written yet
-    in_months = F.col(SALE_MONTH).isin([m for m in months if m is not None])
-    if None in months:
-        in_months = in_months | F.col(SALE_MONTH).isNull()
-    return emitted.where(in_months & (F.col("batch_id") < batch_id)).select(*DAILY_KEY)
+        return None  # none of these months written yet
+    return emitted.where(F.col("batch_id") < batch_id).select(*DAILY_KEY)
 
 
 def _first_lines_writer(output: str):
@@ -137,13 +142,16 @@ def _first_lines_writer(output: str):
         firsts = batch.groupBy(*DAILY_KEY).agg(
             F.min_by(F.struct(*FIRST_LINE_COLUMNS), "line_no").alias("line")
         ).select("line.*")
-        firsts = firsts.withColumn(SALE_MONTH, F.date_format("date", "yyyy-MM"))
         months = [r[0] for r in batch.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
         emitted = _emitted_before(batch.sparkSession, output, batch_id, months)
         if emitted is not None:
             same_key = [firsts[k].eqNullSafe(emitted[k]) for k in DAILY_KEY]
             firsts = firsts.join(emitted, same_key[0] & same_key[1] & same_key[2], "left_anti")
-        firsts.write.mode("overwrite").partitionBy(SALE_MONTH).parquet(f"{output}/batch_id={batch_id}")
+        stored = firsts.withColumns({SALE_MONTH: F.date_format("date", "yyyy-MM"), "batch_id": F.lit(batch_id)})
+        # Dynamic overwrite replaces only this batch's (month, batch) folders.
+        stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            SALE_MONTH, "batch_id"
+        ).parquet(output)
 
     return write
 
@@ -160,8 +168,8 @@ def first_lines_query(
     Lines must arrive in ``line_no`` order across batches; within a batch the
     lowest line number of a key wins.  Each micro-batch keeps its first line
     per key, drops the keys that earlier batches already wrote (read back from
-    the output, pruned to the sale months the batch touches) and writes the
-    rest into its own ``batch_id=<n>/sale_month=<yyyy-MM>`` folders.  Earlier
+    the output, listing only the sale months the batch touches) and writes
+    the rest into its own ``sale_month=<yyyy-MM>/batch_id=<n>`` folders.  Earlier
     batches' files are never touched; a batch re-run after a failure replaces
     only its own folder and ignores it when looking for earlier keys, so a
     restart neither repeats nor loses a key.  All of it runs in the JVM: no
