@@ -17,41 +17,56 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpanel.llm.text import blocks, ngram_hashes, read_documents, word_hashes
+from tillpanel.llm.text import WITH_PUNCTUATION, blocks, ngram_hashes, read_documents, word_hashes
 from tillpanel.sources.files import checkpoint_table
 
 BITS = 18
 BIAS = 1 << BITS
-SCALE = 16.0
+#: The feature of a word that follows itself, whatever the word.
+REPEATED = np.uint64(0x5DEECE66D1234567)
+SCALE = 5.0
 THRESHOLD = 0.3
 
 
-def _features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Weight indices of all n-grams of a block of texts, and where each text's begin."""
+def _features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Weight indices and values of each text of a block, and where each text's begin.
+
+    A value is the number of times an n-gram occurs; each text's values are
+    scaled to one length, whatever its number of words.
+    """
     for _, data, offsets in blocks(column):
-        words, first = word_hashes(data, offsets, lower=False, punctuation=True)
+        words, first = word_hashes(data, offsets, WITH_PUNCTUATION, lower=False)
         pairs, second = ngram_hashes(words, first, 2)
-        text = np.concatenate([np.repeat(np.arange(len(offsets) - 1), np.diff(x)) for x in (first, second)])
-        found = (np.concatenate([words, pairs]) >> np.uint64(64 - BITS)).astype(np.int64)
-        yield found[np.argsort(text, kind="stable")], first + second
+        begin = np.arange(len(pairs)) + np.repeat(first[:-1] - second[:-1], np.diff(second))
+        pairs[words[begin] == words[begin + 1]] = REPEATED
+        texts = len(offsets) - 1
+        text = np.concatenate([np.repeat(np.arange(texts), np.diff(x)) for x in (first, second)])
+        key = np.sort((text << BITS) | (np.concatenate([words, pairs]) >> np.uint64(64 - BITS)).astype(np.int64))
+        start = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+        n, text = np.diff(np.append(start, len(key))), key[start] >> BITS
+        length = np.sqrt(np.bincount(text, n.astype(float) ** 2, texts))
+        yield key[start] & (BIAS - 1), n * (SCALE / length[text]), np.searchsorted(text, np.arange(texts + 1))
 
 
 def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        index, value = [], []
-        for found, at in _features(batch["text"]):
-            for a, b in zip(at[:-1], at[1:], strict=True):
-                i, n = np.unique(found[a:b], return_counts=True)
-                index.append(i.astype(np.int32))
-                value.append((n * (SCALE / max(b - a, 1))).astype(np.float32))
-        yield pa.RecordBatch.from_arrays(
-            [batch["shard"], batch["draw"], batch["label"], pa.array(index, pa.list_(pa.int32())), pa.array(value, pa.list_(pa.float32()))],
-            names=["shard", "draw", "label", "index", "value"],
-        )
+        row = 0
+        for index, value, at in _features(batch["text"]):
+            part = batch.slice(row, len(at) - 1)
+            row += len(part)
+            ends = pa.array(at.astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *[part[n] for n in ("shard", "draw", "label")],
+                    pa.ListArray.from_arrays(ends, pa.array(index.astype(np.int32))),
+                    pa.ListArray.from_arrays(ends, pa.array(value.astype(np.float32))),
+                ],
+                names=["shard", "draw", "label", "index", "value"],
+            )
 
 
 def follow_the_leader(
-    rows: list[tuple[float, np.ndarray, np.ndarray]], epochs: int, alpha: float = 0.3, beta: float = 1.0, l1: float = 0.02, l2: float = 0.01
+    rows: list[tuple[float, np.ndarray, np.ndarray]], epochs: int, alpha: float = 1.0, beta: float = 1.0, l1: float = 1e-3, l2: float = 1e-3
 ) -> np.ndarray:
     """Weights, the bias last, after passes over rows of (label, indices, values)."""
     z, n = np.zeros(BIAS + 1), np.zeros(BIAS + 1)
@@ -81,7 +96,7 @@ def _fit_shard(epochs: int) -> Callable[[pa.Table], pa.Table]:
     return fit
 
 
-def quality_weights(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, shards: int = 8, epochs: int = 4) -> np.ndarray:
+def quality_weights(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, shards: int = 8, epochs: int = 8) -> np.ndarray:
     """Weights learned from ``labels`` (doc_id, label) of ``docs``.
 
     At most ``most_rows`` labelled documents take part, those with the
@@ -105,9 +120,8 @@ def _scores(weights: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = [np.zeros(0)]
-            for found, at in _features(batch["text"]):
-                sums = np.concatenate([[0.0], np.cumsum(weights[found], dtype=np.float64)])
-                product = (sums[at[1:]] - sums[at[:-1]]) * SCALE / np.maximum(np.diff(at), 1)
+            for index, value, at in _features(batch["text"]):
+                product = np.bincount(np.repeat(np.arange(len(at) - 1), np.diff(at)), weights[index] * value, len(at) - 1)
                 out.append(1 / (1 + np.exp(-np.clip(product + weights[BIAS], -30, 30))))
             names = [n for n in batch.schema.names if n != "text"]
             yield pa.RecordBatch.from_arrays([*[batch[n] for n in names], pa.array(np.concatenate(out))], names=[*names, "score"])

@@ -32,13 +32,16 @@ def _table(lower: bool) -> np.ndarray:
 
 
 _CODES = {True: _table(True), False: _table(False)}
-_WORDS = np.ones(256, np.uint8)
-_WORDS[list(BREAKS)] = 0
-#: 0 between words, 1 in letters, digits and everything beyond ASCII, 2 in punctuation.
-_KINDS = np.full(256, 2, np.uint8)
-_KINDS[128:] = 1
-_KINDS[[*range(48, 58), *range(65, 91), *range(97, 123)]] = 1
-_KINDS[[*range(32), 32]] = 0
+#: What each byte belongs to: 0 lies between words, and a word is a run of one other kind.
+WORDS = np.ones(256, np.uint8)
+WORDS[list(BREAKS)] = 0
+#: Letters, digits and everything beyond ASCII are of one kind, punctuation of another.
+WITH_PUNCTUATION = np.full(256, 2, np.uint8)
+WITH_PUNCTUATION[128:] = 1
+WITH_PUNCTUATION[[*range(48, 58), *range(65, 91), *range(97, 123)]] = 1
+WITH_PUNCTUATION[:33] = 0
+LETTERS = (WITH_PUNCTUATION == 1).astype(np.uint8)
+LETTERS[48:58] = 0
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,18 +85,17 @@ def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(
-    data: np.ndarray, offsets: np.ndarray, lower: bool = True, punctuation: bool = False
+    data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray = WORDS, lower: bool = True
 ) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a block, and where each text's words begin.
 
-    ``lower`` treats A-Z as a-z.  With ``punctuation``, runs of ASCII
-    punctuation are words of their own.  Text ``i`` has the words from
-    ``first[i]`` up to ``first[i + 1]``.
+    ``kinds`` says which bytes make up words, ``lower`` treats A-Z as a-z.
+    Text ``i`` has the words from ``first[i]`` up to ``first[i + 1]``.
     """
     n = len(data)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    kind = np.concatenate([[0], (_KINDS if punctuation else _WORDS)[data], [0]])
+    kind = np.concatenate([[0], kinds[data], [0]])
     change = kind[1:] != kind[:-1]
     change[offsets] = True
     starts = np.flatnonzero(change[:-1] & (kind[1:-1] > 0))
