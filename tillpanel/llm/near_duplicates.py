@@ -200,3 +200,18 @@ def near_duplicates(docs: DataFrame, percent: int = 75, hub_rounds: int = 2) ->
         "n_shingles",
         F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """``docs`` with one row of each near-duplicate component, all columns unchanged.
+
+    Rows that share their ``doc_id`` stay or go together, so ids should be
+    unique, as they are once exact copies are gone.
+    """
+    dropped = near_duplicates(docs, percent).where(~F.col("kept")).select(F.col("doc_id").alias("dropped")).distinct()
+    return docs.join(checkpoint_table(dropped, "dropped"), F.col("doc_id") == F.col("dropped"), "left_anti")
+
+
+def document_neighbourhoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate component of every document."""
+    return near_duplicates(read_documents(spark, folder))

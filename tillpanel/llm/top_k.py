@@ -136,7 +136,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """
     blocks, count = _blocks(quantised(vectors), BLOCK)
     asked, _ = _blocks(quantised(queries), QUERIES)
-    asked = asked.select("width", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(count - 1))).cast("long").alias("block"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))).alias("block")
+    asked = asked.select("width", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), every)
     found = blocks.join(asked, ["width", "block"]).select("ids", "vectors", "query_ids", "queries")
     found = found.repartition(max(8, count)).mapInArrow(_search(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
