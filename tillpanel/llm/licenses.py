@@ -87,11 +87,14 @@ def _scan(templates: dict[str, np.ndarray], least: float) -> Callable[[Iterator[
                 text = np.searchsorted(at, hits, "right") - 1
                 for i in np.unique(text).tolist():
                     shared = member[:, np.unique(place[hits[text == i]])].sum(1)
-                    for k in np.flatnonzero(shared >= needed).tolist():
-                        dice, begin, size = best_window(pairs[at[i] : at[i + 1]], templates[names[k]])
-                        if dice >= least:
+                    likely = np.flatnonzero(shared >= needed).tolist()
+                    found = [(*best_window(pairs[at[i] : at[i + 1]], templates[names[k]]), names[k]) for k in likely]
+                    taken: list[tuple[int, int]] = []
+                    for dice, begin, size, name in sorted(found, key=lambda x: (-x[0], -x[2])):
+                        if dice >= least and all(begin >= b or begin + size <= a for a, b in taken):
+                            taken.append((begin, begin + size))
                             rows.append(row + i)
-                            out.append((names[k], dice, begin, size + 1))
+                            out.append((name, dice, begin, size + 1))
             columns = list(zip(*out, strict=True)) or [()] * 4
             types = (pa.string(), pa.float64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -105,6 +108,7 @@ def _scan(templates: dict[str, np.ndarray], least: float) -> Callable[[Iterator[
 def license_notices(docs: DataFrame, templates: dict[str, str] | None = None, least: float = 0.8) -> DataFrame:
     """One row for each row of ``docs`` and each template it holds.
 
+    Where windows of several templates overlap, the most alike is reported.
     ``dice`` is the likeness of the best window, which begins at word
     ``first_word`` of the normalised text and has ``n_words`` words.  Null,
     empty and one-word texts hold none, and templates of fewer than two words
