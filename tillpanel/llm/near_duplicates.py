@@ -9,8 +9,9 @@
 3. In each bucket all members are first compared with one hub, another one
    for each bucket, which joins large groups of copies without forming their
    pairs.  A last pass then compares what still lies in different components
-   of a bucket, so no link between components is lost.
-4. Pairs pass a check of their signatures and are then confirmed by the exact
+   of a bucket, by signatures of eight times the length, so no link between
+   components is lost.
+4. Pairs that pass the check of their signatures are confirmed by the exact
    sizes of intersection and union of their sets.
 5. Components are found by alternating large and small stars.
 """
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpanel.llm.components import connected_components
@@ -32,13 +33,15 @@ from tillpanel.sources.files import checkpoint_table
 WORDS = 5
 BANDS, ROWS = 32, 4
 MINIMA = BANDS * ROWS
-#: Signatures hold two bits of each minimum.  Pairs at 0.75 agree in 104 of 128 on average, in fewer than 80 with a probability of about 1e-7.
-AGREE = 80
+FINE = 8 * MINIMA
+#: Signatures hold two bits of each minimum, which differ with a probability of 3/16 at a similarity of 0.75.
+#: More of them than this differ with a probability of about 1e-7.
+COARSE_LIMIT, FINE_LIMIT = 48, 257
 LOW_BITS = 0x5555555555555555
 
 _random = np.random.default_rng(20210)
-_FACTORS = _random.integers(0, 1 << 32, MINIMA, np.uint32) | np.uint32(1)
-_SHIFTS = _random.integers(0, 1 << 32, MINIMA, np.uint32)
+_FACTORS = _random.integers(0, 1 << 32, FINE, np.uint32) | np.uint32(1)
+_SHIFTS = _random.integers(0, 1 << 32, FINE, np.uint32)
 _BAND = _random.integers(0, 1 << 63, (BANDS, ROWS), np.uint64) | np.uint64(1)
 
 
@@ -58,66 +61,86 @@ def shingle_sets(column: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
                 yield ngram_hashes(own, np.array([0, len(own)]), len(own))[0] if len(own) else own
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
+def minima(shingles: np.ndarray, functions: int = MINIMA) -> np.ndarray:
     """The least value of each hash function over a set."""
     x = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(MINIMA, 0xFFFFFFFF, np.uint32)
-    for i in range(0, len(x), 512):
-        np.minimum(least, (x[i : i + 512, None] * _FACTORS + _SHIFTS).min(0), out=least)
+    least = np.full(functions, 0xFFFFFFFF, np.uint32)
+    rows = 65536 // functions
+    for i in range(0, len(x), rows):
+        np.minimum(least, (x[i : i + rows, None] * _FACTORS[:functions] + _SHIFTS[:functions]).min(0), out=least)
     return least
 
 
+def band_keys(least: np.ndarray) -> np.ndarray:
+    """The bucket of each band, from rows of minima."""
+    wide = mixed(least[:, :MINIMA].astype(np.uint64)).reshape(-1, BANDS, ROWS)
+    return mixed((wide * _BAND).sum(2) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+
+def signatures(least: np.ndarray) -> np.ndarray:
+    """Two bits of each minimum, 32 minima to a number."""
+    bits = (mixed(least.astype(np.uint64)) & np.uint64(3)).reshape(len(least), -1, 32)
+    return np.bitwise_or.reduce(bits << (np.arange(32, dtype=np.uint64) * np.uint64(2)), axis=2).view(np.int64)
+
+
 def _node(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes())
 
 
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), rows.shape[1]).cast(pa.list_(pa.int64()))
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         n = batch.num_rows
-        sizes, nodes = np.zeros(n, np.int64), np.zeros(n, np.uint64)
-        least = np.zeros((n, MINIMA), np.uint32)
+        sizes, nodes, least = np.zeros(n, np.int64), np.zeros(n, np.uint64), np.zeros((n, MINIMA), np.uint32)
         for i, s in enumerate(shingle_sets(batch["text"])):
-            sizes[i], nodes[i] = len(s), _node(s)
-            least[i] = minima(s)
-        wide = mixed(least.astype(np.uint64))
-        keys = mixed((wide.reshape(n, BANDS, ROWS) * _BAND).sum(2) + np.arange(BANDS, dtype=np.uint64))
-        bits = (wide & np.uint64(3)).reshape(n, 4, 32) << (np.arange(32, dtype=np.uint64) * np.uint64(2))
-        signature = np.bitwise_or.reduce(bits, axis=2)
+            sizes[i], nodes[i], least[i] = len(s), _node(s), minima(s)
         yield pa.RecordBatch.from_arrays(
-            [
-                batch["doc_id"],
-                pa.array(sizes),
-                pa.array(nodes.view(np.int64)),
-                pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64())),
-                *[pa.array(np.ascontiguousarray(signature[:, i]).view(np.int64)) for i in range(4)],
-            ],
-            names=["doc_id", "n_shingles", "node", "bands", "s0", "s1", "s2", "s3"],
+            [batch["doc_id"], pa.array(sizes), pa.array(nodes.view(np.int64)), _lists(band_keys(least)), _lists(signatures(least))],
+            names=["doc_id", "n_shingles", "node", "bands", "coarse"],
         )
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for s in shingle_sets(batch["text"]):
+            least = minima(s, FINE)[None]
             node = pa.array([_node(s)], pa.uint64()).view(pa.int64())
-            yield pa.RecordBatch.from_arrays([node, pa.array([s.view(np.int64)], pa.list_(pa.int64()))], names=["node", "shingles"])
+            yield pa.RecordBatch.from_arrays(
+                [node, pa.array([s.view(np.int64)], pa.list_(pa.int64())), _lists(band_keys(least)), _lists(signatures(least))],
+                names=["node", "shingles", "bands", "fine"],
+            )
 
 
 def full_sets(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """(node, shingles) of the texts of the ``doc_id``s in ``rows``, each node once."""
+    """The sets, buckets and long signatures of the texts whose ``doc_id`` is in ``rows``, each node once."""
     wanted = rows.select(F.col("doc_id").alias("id")).distinct()
     texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-    sets = texts.mapInArrow(_full_sets, "node long, shingles array<long>")
-    return checkpoint_table(sets.groupBy("node").agg(F.first("shingles").alias("shingles")), "shingles")
+    sets = texts.mapInArrow(_full_sets, "node long, shingles array<long>, bands array<long>, fine array<long>")
+    columns = [F.first(c).alias(c) for c in ("shingles", "bands", "fine")]
+    return checkpoint_table(sets.groupBy("node").agg(*columns).withColumn("size", F.size("shingles")), "shingles")
 
 
-def _agreeing(a: str, b: str):
-    """Signatures of the sides ``a`` and ``b`` of a join agree often enough."""
-    differing = None
-    for i in range(4):
-        x = F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))
-        n = F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(LOW_BITS)))
-        differing = n if differing is None else differing + n
-    return differing <= MINIMA - AGREE
+def _differing(x: Column, y: Column) -> Column:
+    """In how many of 32 minima two numbers of a signature differ."""
+    bits = x.bitwiseXOR(y)
+    return F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(LOW_BITS)))
+
+
+def _agreeing(signature: str) -> Column:
+    """The first numbers of the signatures on both sides of a join are alike enough.
+
+    Spelt out, so that it is compiled into the join.
+    """
+    parts = [_differing(F.get(f"a.{signature}", F.lit(i)), F.get(f"b.{signature}", F.lit(i))) for i in range(MINIMA // 32)]
+    return sum(parts[1:], parts[0]) <= COARSE_LIMIT
+
+
+def _closely_agreeing() -> Column:
+    """The long signatures on both sides of a join are alike enough."""
+    return F.aggregate(F.zip_with("a.fine", "b.fine", _differing), F.lit(0), lambda n, x: n + x) <= FINE_LIMIT
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -155,41 +178,37 @@ def near_duplicates(docs: DataFrame, percent: int = 75, hub_rounds: int = 2) ->
     but name a component only if it has no other id.  An empty table gives an
     empty result; other columns are ignored.
     """
-    sketches = checkpoint_table(
-        docs.select("doc_id", "text").mapInArrow(
-            _sketches,
-            f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, node long, bands array<long>, s0 long, s1 long, s2 long, s3 long",
-        ),
-        "sketches",
-    )
-    signature = ["s0", "s1", "s2", "s3"]
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, node long, bands array<long>, coarse array<long>"
+    sketches = checkpoint_table(docs.select("doc_id", "text").mapInArrow(_sketches, schema), "sketches")
     nodes = sketches.where("n_shingles > 0")
-    keyed = nodes.select("node", *signature, F.explode("bands").alias("key"))
+    keyed = nodes.select("node", "coarse", F.explode("bands").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("key")
     members = checkpoint_table(
-        keyed.join(shared, "key", "left_semi").distinct().withColumn("component", F.col("node")), "buckets"
+        keyed.join(shared, "key", "left_semi").dropDuplicates(["key", "node"]).withColumn("component", F.col("node")), "buckets"
     )
     active = nodes.join(members.select("node").distinct(), "node", "left_semi")
     sets = full_sets(docs, active.groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     links = None
-    for turn in range(hub_rounds + 1):
-        apart = F.col("a.component") < F.col("b.component")
-        if turn < hub_rounds:
-            apart = F.col("a.component") != F.col("b.component")
-            order = F.struct(F.xxhash64("node", "key", F.lit(turn)), "node", "component", *signature)
-            other = members.groupBy("key").agg(F.min(order).alias("hub")).select("key", "hub.*")
-        else:
-            other = members
-        near = (
-            members.alias("a").join(other.alias("b"), "key")
-            .where(apart & _agreeing("a", "b"))
-            .select(F.least("a.node", "b.node").alias("u"), F.greatest("a.node", "b.node").alias("v"))
-            .distinct()
-        )
+    for turn in range(hub_rounds):
+        order = F.struct(F.xxhash64("node", "key", F.lit(turn)), "node", "component", "coarse")
+        hubs = members.groupBy("key").agg(F.min(order).alias("hub")).select("key", "hub.*")
+        apart = F.col("a.component") != F.col("b.component")
+        near = members.alias("a").join(hubs.alias("b"), "key").where(apart & _agreeing("coarse"))
+        near = near.select(F.least("a.node", "b.node").alias("u"), F.greatest("a.node", "b.node").alias("v")).distinct()
         found = checkpoint_table(_confirmed(near, sets, percent), "links")
         links = found if links is None else links.union(found)
-        if turn < hub_rounds:
-            members = checkpoint_table(_mixed_buckets(_components_of(members, links)), "buckets")
+        members = checkpoint_table(_mixed_buckets(_components_of(members, links)), "buckets")
+    rest = checkpoint_table(members.select("key", "node", "component").join(sets.drop("shingles"), "node"), "buckets")
+    alike = 100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")
+    once = F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.key")
+    near = (
+        rest.alias("a").join(rest.alias("b"), F.col("a.key") == F.col("b.key"))
+        .where((F.col("a.component") < F.col("b.component")) & alike)
+        .where(_agreeing("fine") & once & _closely_agreeing())
+        .select(F.col("a.node").alias("u"), F.col("b.node").alias("v"))
+    )
+    last = checkpoint_table(_confirmed(near, sets, percent), "links")
+    links = last if links is None else links.union(last)
     components = connected_components(links)
     labelled = sketches.select("doc_id", "n_shingles", "node").join(components, "node", "left")
     labelled = labelled.withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
