@@ -113,34 +113,20 @@ def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
-def pivot_long(
-    totals: DataFrame,
-    row_key: str,
-    col_key: str,
-    value: str,
-    fill: float = 0.0,
-    max_columns: int = 10_000,
-) -> DataFrame:
+def pivot_long(totals: DataFrame, row_key: str, col_key: str, value: str, fill: float = 0.0) -> DataFrame:
     """Every (row_key, col_key) pair of the values present, with ``fill`` for empty cells.
 
     ``totals`` holds one row per non-empty cell (already aggregated, so it is
-    at most rows x columns).  The column values are read once (bounded by
-    ``max_columns``), the cells are pivoted into one row per ``row_key``
-    and unstacked back into long form, so every empty cell appears.
+    at most rows x columns).  The pairs are formed by exploding the distinct
+    column values over the distinct rows, and the cells are joined to them,
+    so the number of columns has no limit.
     """
-    values = [r[0] for r in totals.select(col_key).distinct().orderBy(col_key).limit(max_columns + 1).collect()]
-    if len(values) > max_columns:
-        raise ValueError(f"more than {max_columns} distinct {col_key} values to pivot")
-    wide = totals.groupBy(row_key).agg(
-        *[F.sum(F.when(F.col(col_key) == F.lit(v), F.col(value))).alias(f"_c{i}") for i, v in enumerate(values)]
-    )
-    cells = F.array(
-        *[
-            F.struct(F.lit(v).alias(col_key), F.coalesce(F.col(f"_c{i}"), F.lit(fill)).alias(value))
-            for i, v in enumerate(values)
-        ]
+    values = totals.agg(F.array_sort(F.collect_set(col_key))).scalar()
+    pairs = totals.select(F.col(row_key).alias("_row")).distinct().select("_row", F.explode(values).alias("_col"))
+    match = F.col("_row").eqNullSafe(F.col(row_key)) & (F.col("_col") == F.col(col_key))
+    return pairs.join(totals, match, "left").select(
+        F.col("_row").alias(row_key), F.col("_col").alias(col_key), F.coalesce(value, F.lit(fill)).alias(value)
     )
-    return wide.select(row_key, F.inline(cells))
 
 
 def monthly_profile(df: DataFrame, key: str, month: str, value: str, prefix: str = "m_") -> DataFrame:

@@ -39,7 +39,7 @@ def integer_value(c: Column) -> Column:
 
     ``"3"`` and ``"3.0"`` are accepted; ``"3.5"``, ``"abc"`` and null give null.
     """
-    as_long = c.try_cast("bigint")
+    as_long = c.cast("string").try_cast("bigint")
     as_double = c.try_cast("double")
     whole = F.when(as_double == F.floor(as_double), F.floor(as_double).try_cast("bigint"))
     return F.coalesce(as_long, whole)

@@ -92,32 +92,15 @@ def full_grid(cells: DataFrame) -> DataFrame:
     """Every observed block x every shop x every item found among the cells.
 
     Quantity is the cell's, or 0 where there is no cell; price is the
-    cell's mean, or null.  Each item's cells are gathered into one map (at
-    most months x shops entries) and exploded over the observed blocks and
-    shops (two small arrays), so the product is formed item by item without
-    any join.
+    cell's mean, or null.  Only the keys are exploded; the cells are joined to
+    them, so the time grows with the rows of the grid, and the shuffle of the
+    keys spreads those rows over all tasks.
     """
-    parted = by_item(cells)
-    items = parted.groupBy("item_id").agg(
-        F.map_from_entries(
-            F.collect_list(
-                F.struct(
-                    F.struct("date_block_num", "shop_id"),
-                    F.struct("item_cnt_month", "item_price"),
-                )
-            )
-        ).alias("_cells")
+    keys = (
+        cells.select("item_id").distinct()
+        .select("item_id", F.explode(observed_blocks(cells)).alias("date_block_num"))
+        .select("date_block_num", F.explode(observed_shops(cells)).alias("shop_id"), "item_id")
     )
-    grid = items.select(
-        "item_id",
-        "_cells",
-        F.explode(observed_blocks(cells)).alias("date_block_num"),
-    ).select("*", F.explode(observed_shops(cells)).alias("shop_id"))
-    cell = F.col("_cells")[F.struct("date_block_num", "shop_id")]
-    return grid.select(
-        "date_block_num",
-        "shop_id",
-        "item_id",
-        F.coalesce(cell["item_cnt_month"], F.lit(0.0)).alias("item_cnt_month"),
-        cell["item_price"].alias("item_price"),
+    return keys.join(cells.select(*CELL_KEY, "item_cnt_month", "item_price"), list(CELL_KEY), "left").select(
+        *CELL_KEY, F.coalesce("item_cnt_month", F.lit(0.0)).alias("item_cnt_month"), "item_price"
     )

@@ -40,7 +40,6 @@ def best_and_worst(df: DataFrame, value: str, keys: Sequence[str], k: int) -> Da
     return top.unionByName(bottom)
 
 
-TOP_K_ROWS = 100_000
 HASH_BUCKETS_BITS = 16
 
 
@@ -48,24 +47,20 @@ def sample_rows(df: DataFrame, keys: Sequence[str], n: int = 5000, seed: int = 4
     """``min(n, rows)`` distinct rows: those with the smallest seeded hash of their key.
 
     The choice depends only on the key values and the seed, not on how the
-    data is split or ordered.  Rows are ordered by (top hash bits, hash,
-    key).  For small ``n`` that order is cut by a top-k, which keeps at most
-    n rows per task.  For large ``n`` the rows are counted per hash bucket
-    (at most 65,536 counts reach the driver); every bucket below the one
-    where the count reaches n is taken whole, and only that boundary bucket
-    is cut by a top-k, so no task holds more than one bucket's rows.
+    data is split or ordered.  Rows are counted per hash bucket; buckets below
+    the one where the count reaches ``n`` are taken whole, and only that one is
+    ranked, so no task sorts more than one bucket's rows, whatever ``n`` is.
+    The cut is found inside Spark, by a subquery over the 65,536 counts.
     """
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in keys])
     tagged = df.withColumns({"_h": h, "_b": F.shiftrightunsigned(h, 64 - HASH_BUCKETS_BITS)})
-    order = [F.col("_b"), F.col("_h"), *[F.col(c) for c in keys]]
-    if n <= TOP_K_ROWS:
-        return tagged.orderBy(*order).limit(n).drop("_h", "_b")
-    counts = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("_n")).orderBy("_b").collect()
-    seen = 0
-    for row in counts:
-        if seen + row["_n"] >= n:
-            below = tagged.where(F.col("_b") < row["_b"])
-            edge = tagged.where(F.col("_b") == row["_b"]).orderBy(*order).limit(n - seen)
-            return below.unionByName(edge).drop("_h", "_b")
-        seen += row["_n"]
-    return df
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    counts = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    reached = counts.where((F.col("_before") < n) & (F.col("_before") + F.col("_n") >= n))
+    cut = reached.agg(F.max(F.struct("_b", "_before"))).scalar()
+    below = tagged.where(F.col("_b") < F.coalesce(cut["_b"], F.lit(1 << HASH_BUCKETS_BITS)))
+    order = Window.partitionBy("_b").orderBy("_h", *keys)
+    edge = tagged.where(F.col("_b") == cut["_b"]).withColumn("_rank", F.row_number().over(order))
+    edge = edge.where(F.col("_rank") <= n - cut["_before"]).drop("_rank")
+    return below.unionByName(edge).drop("_h", "_b")

@@ -692,3 +692,10 @@ WITH q AS ({QUALITY_CLEAN_SQL})
 SELECT line_no, date, shop_id, item_id, item_price, item_cnt_day, returns, item_name, shop_name
 FROM q WHERE returns = (SELECT max(returns) FROM q)
 """
+
+
+def price_volume_by_shop(spark: SparkSession, source: str) -> DataFrame:
+    """Mean line price and net units per month and shop."""
+    return RetailTables(spark, source).sales().groupBy("date_block_num", "shop_id").agg(
+        F.avg("item_price").alias("avg_price"), F.coalesce(F.sum("item_cnt_day"), F.lit(0.0)).alias("total_units")
+    )

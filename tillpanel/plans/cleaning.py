@@ -26,6 +26,7 @@ from tillpanel.operators.cleaning import (
     parse_dates,
 )
 from tillpanel.operators.profiling import merge_duplicates
+from tillpanel.sources.files import checkpoint_table
 from tillpanel.sources.tables import RetailTables
 
 log = logging.getLogger(__name__)
@@ -35,9 +36,9 @@ AUDIT_REASONS = ("duplicate", "negative", "outside_years", "kept")
 
 
 def _first_lines(sales: DataFrame, merges: dict[int, int] | None) -> tuple[DataFrame, int]:
-    staged = merge_shop_ids(sales, "shop_id", SHOP_MERGES if merges is None else merges)
-    counts = check_parsed(staged)
-    staged = coerce_ids(parse_dates(staged))
+    counts = check_parsed(sales)
+    staged = coerce_ids(parse_dates(sales))
+    staged = merge_shop_ids(staged, "shop_id", SHOP_MERGES if merges is None else merges)
     return dedupe_first(staged, DEDUPE_KEYS, ("line_no",)), counts["lines"]
 
 
@@ -181,22 +182,22 @@ def quality_clean_frame(
 
 def clean_sales(spark: SparkSession, source: str) -> DataFrame:
     """One row per sale day, shop and item, cleaned as the packaged ETL does."""
-    return clean_sales_frame(RetailTables(spark, source).sales())
+    return clean_sales_frame(RetailTables(spark, source).till_lines())
 
 
 def clean_sales_legacy(spark: SparkSession, source: str) -> DataFrame:
     """The legacy cleaning order: negatives dropped before the dedupe."""
-    return clean_sales_legacy_frame(RetailTables(spark, source).sales())
+    return clean_sales_legacy_frame(RetailTables(spark, source).till_lines())
 
 
 def winsorize_approx(spark: SparkSession, source: str, relative_error: float = 0.001) -> DataFrame:
     """``clean_sales`` with clip bounds from approximate quantiles."""
-    return clean_sales_frame(RetailTables(spark, source).sales(), relative_error=relative_error)
+    return clean_sales_frame(RetailTables(spark, source).till_lines(), relative_error=relative_error)
 
 
 def cleaning_audit(spark: SparkSession, source: str) -> DataFrame:
     """Lines removed as duplicates, as negative or missing, outside the years, and kept."""
-    return cleaning_audit_frame(RetailTables(spark, source).sales())
+    return cleaning_audit_frame(RetailTables(spark, source).till_lines())
 
 
 def quality_clean(spark: SparkSession, source: str) -> DataFrame:
@@ -270,3 +271,12 @@ LEFT JOIN item_catalog i ON k.item_id = i.item_id
 LEFT JOIN item_categories c ON i.item_category_id = c.item_category_id
 LEFT JOIN shops h ON k.shop_id = h.shop_id
 """
+
+
+def daily_sales(spark: SparkSession, source: str) -> DataFrame:
+    """Units and mean price per day, shop, item and month of the cleaned lines, saved for later jobs."""
+    clean = clean_sales(spark, source)
+    daily = clean.groupBy("date", "shop_id", "item_id", "date_block_num").agg(
+        F.sum("item_cnt_day").alias("item_cnt_day"), F.avg("item_price").alias("item_price")
+    )
+    return checkpoint_table(daily, "daily-sales")

@@ -143,7 +143,7 @@ def build_features_frame(
 
 
 def _clean(spark: SparkSession, source: str) -> DataFrame:
-    return clean_sales_frame(RetailTables(spark, source).sales())
+    return clean_sales_frame(RetailTables(spark, source).till_lines())
 
 
 def monthly_sales(spark: SparkSession, source: str) -> DataFrame:
@@ -303,3 +303,11 @@ SELECT i.item_id, {normalized_sql('i.item_name')} AS item_name, i.item_category_
        {normalized_sql('c.item_category_name')} AS item_category_name
 FROM item_catalog i LEFT JOIN item_categories c ON i.item_category_id = c.item_category_id
 """
+
+
+def item_price_stats(spark: SparkSession, source: str) -> DataFrame:
+    """Lowest and highest monthly price of each item over the training grid, and the range between them."""
+    low, high = F.min("item_price"), F.max("item_price")
+    return cumulative_grid(spark, source).groupBy("item_id").agg(
+        low.alias("item_min_price"), high.alias("item_max_price"), (high - low).alias("price_range")
+    )

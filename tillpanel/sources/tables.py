@@ -74,6 +74,15 @@ class RetailTables:
     def sales(self) -> DataFrame:
         return read_table(self.spark, self.root, "sales_train")
 
+    def till_lines(self) -> DataFrame:
+        """The sales lines with ids and months as delivered, for jobs that check them before use."""
+        path = f"{self.root.rstrip('/')}/sales_train.parquet"
+        read_table(self.spark, self.root, "sales_train")
+        ids = ("date_block_num", "shop_id", "item_id")
+        return self.spark.read.parquet(path).select(
+            *[F.col(n) if n in ids else F.col(n).cast(t).alias(n) for n, t in SALES_COLUMNS.items()]
+        )
+
     def items(self) -> DataFrame:
         return read_table(self.spark, self.root, "item_catalog")
 
