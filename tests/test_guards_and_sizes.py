@@ -1,6 +1,7 @@
 """Worked cases for the id guard, samples of any size, wide matrices and the daily tables."""
 
 import pytest
+from oracle_check import compare, duck
 from pyspark.sql import functions as F
 
 from tillpanel.operators.aggregates import pivot_long
@@ -50,3 +51,7 @@ def test_daily_item_and_shop_tables(spark, small_dir):
     assert features.item_price_stats(spark, small_dir).where("item_min_price > item_max_price or price_range < 0").count() == 0
     shops = analytics.price_volume_by_shop(spark, small_dir).agg(F.sum("total_units")).first()[0]
     assert shops == pytest.approx(analytics.block_totals(spark, small_dir).agg(F.sum(F.col(analytics.block_totals(spark, small_dir).columns[-1]))).first()[0])
+
+
+def test_category_names_match_sql(spark, small_dir):
+    assert compare(analytics.category_names(spark, small_dir), duck(small_dir), analytics.CATEGORY_NAMES_SQL) == []

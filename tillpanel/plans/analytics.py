@@ -699,3 +699,24 @@ def price_volume_by_shop(spark: SparkSession, source: str) -> DataFrame:
     return RetailTables(spark, source).sales().groupBy("date_block_num", "shop_id").agg(
         F.avg("item_price").alias("avg_price"), F.coalesce(F.sum("item_cnt_day"), F.lit(0.0)).alias("total_units")
     )
+
+
+#: Categories whose names the sales team looks up most.
+LISTED_CATEGORIES = (19, 20, 23, 28, 30, 37, 40, 55, 71)
+
+
+def category_names(spark: SparkSession, source: str, ids: tuple[int, ...] = LISTED_CATEGORIES) -> DataFrame:
+    """Names, as given, of the listed categories that have any sales line, by ascending id."""
+    t = RetailTables(spark, source)
+    listed = t.items().where(F.col("item_category_id").isin(*ids)).select("item_id", "item_category_id")
+    sold = listed.join(t.sales().select("item_id"), "item_id", "left_semi").select("item_category_id").distinct()
+    return sold.join(t.categories(), "item_category_id", "left").select("item_category_id", "item_category_name").orderBy("item_category_id")
+
+
+CATEGORY_NAMES_SQL = """
+SELECT DISTINCT i.item_category_id, c.item_category_name
+FROM item_catalog i LEFT JOIN item_categories c USING (item_category_id)
+WHERE i.item_category_id IN (19, 20, 23, 28, 30, 37, 40, 55, 71)
+  AND i.item_id IN (SELECT item_id FROM sales_train)
+ORDER BY 1
+"""
