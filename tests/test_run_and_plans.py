@@ -3,10 +3,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from tillpanel.operators.contracts import ContractError
+from tillpanel.operators.contracts import Check, Contract, ContractError, check_verdicts, failure_cases, validate
 from tillpanel.plans import analytics, cleaning, dense, features
-from tillpanel.plans.run import run_sales_features_frame
+from tillpanel.plans.run import cast_to_types, contract_of, output_types, run_sales_features_frame
 
 
 def test_missing_table_fails_before_any_work(spark, scratch):
@@ -57,3 +58,22 @@ def test_panel_windows_reuse_the_item_partitioning(spark, small_dir):
 def test_scans_read_only_the_needed_columns(spark, small_dir):
     plan = _plan(analytics.block_totals(spark, small_dir))
     assert "ReadSchema: struct<date_block_num:bigint,item_cnt_day:double>" in plan
+
+
+def test_values_too_large_for_their_type_are_one_failure_for_the_column(spark, small_dir):
+    panel = features.build_features(spark, small_dir).limit(2)
+    item = F.col("item_id") + F.when(F.monotonically_increasing_id() % 2 == 0, 40000).otherwise(41000)
+    panel = spark.createDataFrame(panel.withColumn("item_id", item).collect(), panel.schema)
+    types = output_types()
+    found = failure_cases(cast_to_types(panel, types), contract_of(types)).collect()
+    assert [tuple(r) for r in found] == [(None, None, None, "item_id", "dtype", "bigint")]
+
+
+def test_checks_of_the_callers_own(spark):
+    lines = spark.createDataFrame([(1, 5.0), (2, None), (3, -1.0)], "item_id bigint, item_price double")
+    own = Check("item_price", "item_price must be above item_id", "item_price > item_id")
+    assert [tuple(r) for r in check_verdicts(lines, [own]).collect()] == [("item_price", own.message, 1, False)]
+    contract = Contract("own", (), (("item_id", "bigint"),), checks=(own,))
+    assert [tuple(r) for r in failure_cases(lines, contract).collect()] == [(3, "item_price", own.message, "-1.0")]
+    with pytest.raises(ContractError, match="lines: 1 failure cases"):
+        validate(lines, [contract], "lines")

@@ -219,38 +219,34 @@ def filter_values(df: DataFrame, col: str, values: Sequence, select: Sequence[st
 _INT_TYPES = [("tinyint", -(2**7), 2**7 - 1), ("smallint", -(2**15), 2**15 - 1), ("int", -(2**31), 2**31 - 1)]
 
 
-def downcast_fit(df: DataFrame, tolerance: float = 5e-4) -> DataFrame:
-    """Narrow each column to the smallest type its values fit.
+def narrowest_types(df: DataFrame, tolerance: float = 5e-4) -> DataFrame:
+    """(column_name, from_type, to_type, narrows) for every column of ``df``.
 
-    Integers go to the smallest signed type holding their min and max;
-    doubles go to FLOAT when no value moves by more than ``tolerance``.
-    One aggregate decides all columns.
+    Integers go to the smallest signed type holding all values, doubles to
+    FLOAT when no value moves by more than ``tolerance``; other types stay.
+    Nulls fit every type.  One aggregate decides all columns.
     """
-    ints = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.LongType, T.IntegerType, T.ShortType))]
-    dbls = [f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)]
-    if not ints and not dbls:
-        return df
-    aggs = []
-    for c in ints:
-        aggs += [F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}")]
-    for c in dbls:
-        err = F.abs(F.col(c).cast("float").cast("double") - F.col(c))
-        aggs.append(F.max(err).alias(f"err_{c}"))
-    row = df.agg(*aggs).first()
-    casts = {}
-    for c in ints:
-        lo, hi = row[f"min_{c}"], row[f"max_{c}"]
-        if lo is None:
-            continue
-        for name, tmin, tmax in _INT_TYPES:
-            if tmin <= lo and hi <= tmax:
-                casts[c] = F.col(c).cast(name)
-                break
-    for c in dbls:
-        err = row[f"err_{c}"]
-        if err is None or err <= tolerance:
-            casts[c] = F.col(c).cast("float")
-    return df.withColumns(casts) if casts else df
+    found = []
+    for f in df.schema.fields:
+        own, c = f.dataType.simpleString(), F.col(f"`{f.name}`")
+        to = F.lit(own)
+        if isinstance(f.dataType, T.IntegralType):
+            names = [n for n, _, _ in _INT_TYPES]
+            low, high = F.coalesce(F.min(c), F.lit(0)), F.coalesce(F.max(c), F.lit(0))
+            for name, least, most in reversed(_INT_TYPES[: names.index(own) if own in names else None]):
+                to = F.when((low >= least) & (high <= most), name).otherwise(to)
+        elif isinstance(f.dataType, T.DoubleType):
+            narrow = c.cast("float").cast("double")
+            moved = F.max(F.when(narrow == c, 0.0).otherwise(F.abs(narrow - c)))
+            to = F.when(F.coalesce(moved, F.lit(0.0)) <= tolerance, "float").otherwise(to)
+        found.append(F.struct(F.lit(f.name).alias("column_name"), F.lit(own).alias("from_type"), to.alias("to_type")))
+    return df.agg(F.array(*found).alias("found")).select(F.inline("found")).withColumn("narrows", F.col("to_type") != F.col("from_type"))
+
+
+def downcast_fit(df: DataFrame, tolerance: float = 5e-4) -> DataFrame:
+    """``df`` with each column in the narrowest type that keeps its values."""
+    types = narrowest_types(df, tolerance).where("narrows").collect()  # one row for each column
+    return df.withColumns({r["column_name"]: F.col(f"`{r['column_name']}`").cast(r["to_type"]) for r in types}) if types else df
 
 
 def downcast_fixed(df: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillpanel.functions.calendar import SEASONS_EN, cyclical_month, month_of_block, season
 from tillpanel.functions.names import name_token, normalize_name
 from tillpanel.operators import grid as G
-from tillpanel.operators.cleaning import fill_nulls, winsorize
+from tillpanel.operators.cleaning import fill_nulls, narrowest_types, winsorize
 from tillpanel.operators.windows import (
     add_lags,
     add_trailing_medians,
@@ -178,6 +178,11 @@ def build_features_winsorized(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def narrow_panel_report(spark: SparkSession, source: str) -> DataFrame:
+    """For each column of the feature panel, the narrowest type that keeps its values."""
+    return narrowest_types(build_features(spark, source))
+
+
 def shop_name_parts(spark: SparkSession, source: str) -> DataFrame:
     """City and shop type of every shop."""
     return shop_name_parts_frame(RetailTables(spark, source).shops())
@@ -293,6 +298,31 @@ SELECT date_block_num, shop_id, item_id, item_cnt_month, item_price, item_cnt_mo
        item_avg_sales_month_lag1, price_change, price_increasing, item_min_price, item_max_price
 FROM ({build_features_sql(_clipped_clean_sql(CLEAN_SALES_SQL))})
 """
+_WHOLE = ("date_block_num", "shop_id", "item_id", "item_category_id")
+_TEXT = ("item_name", "item_category_name", "shop_name", "city", "type_of_shop", "season")
+
+
+def _narrowest_sql(column: str) -> str:
+    if column in _WHOLE:
+        sizes = " ".join(
+            f"WHEN coalesce(min({column}), 0) >= {-(2**bits)} AND coalesce(max({column}), 0) < {2**bits} THEN '{name}'"
+            for name, bits in (("tinyint", 7), ("smallint", 15), ("int", 31))
+        )
+        own, to = "bigint", f"CASE {sizes} ELSE 'bigint' END"
+    elif column in _TEXT or column == "price_increasing":
+        own = "string" if column in _TEXT else "boolean"
+        return f"SELECT '{column}' AS column_name, '{own}' AS from_type, '{own}' AS to_type"
+    else:
+        moved = f"coalesce(max(abs(CAST({column} AS FLOAT)::DOUBLE - {column})), 0)"
+        own, to = "double", f"CASE WHEN {moved} <= 0.0005 THEN 'float' ELSE 'double' END"
+    return f"SELECT '{column}' AS column_name, '{own}' AS from_type, {to} AS to_type FROM p"
+
+
+NARROW_PANEL_REPORT_SQL = f"""
+WITH p AS MATERIALIZED ({BUILD_FEATURES_SQL})
+SELECT *, to_type <> from_type AS narrows FROM ({" UNION ALL ".join(_narrowest_sql(c) for c in FEATURE_COLUMNS)})
+"""
+
 SHOP_NAME_PARTS_SQL = f"""
 SELECT shop_id, shop_name, {token_sql('shop_name', 1, 'unknown')} AS city,
        {token_sql('shop_name', 2, 'unknown')} AS type_of_shop

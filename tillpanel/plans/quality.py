@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillpanel.functions.dates import parse_day_first, strict_day_first
 from tillpanel.functions.shops import SHOP_MERGES
 from tillpanel.operators import profiling as Q
+from tillpanel.operators.contracts import bound_checks, check_verdicts, sales_contract_legacy
 from tillpanel.sources.tables import RetailTables
 
 EXPORT_COLUMNS = ("date", "date_block_num", "shop_id", "item_id", "item_price", "item_cnt_day")
@@ -29,6 +30,16 @@ def duplicate_rows(spark: SparkSession, source: str) -> DataFrame:
     return Q.duplicate_rows(RetailTables(spark, source).sales(), EXPORT_COLUMNS)
 
 
+def merge_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Identical export rows as one row each, with their summed quantity and their number."""
+    return Q.merge_duplicates(RetailTables(spark, source).sales().select(*EXPORT_COLUMNS), "item_cnt_day", "copies")
+
+
+def export_check_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """One verdict on the raw export for each bound of the legacy sales contract."""
+    return check_verdicts(RetailTables(spark, source).sales(), bound_checks(sales_contract_legacy()))
+
+
 def sale_date_range(spark: SparkSession, source: str) -> DataFrame:
     """Earliest and latest sale day, compared as days."""
     sales = RetailTables(spark, source).sales().select(strict_day_first("date").alias("d"))
@@ -128,6 +139,21 @@ FROM sales_train GROUP BY date, date_block_num, shop_id, item_id, item_price, it
 HAVING count(*) > 1
 """
 
+MERGE_DUPLICATES_SQL = """
+SELECT date, date_block_num, shop_id, item_id, item_price, any_value(item_cnt_day) * count(*) AS item_cnt_day, count(*) AS copies
+FROM (SELECT *, item_cnt_day AS quantity FROM sales_train)
+GROUP BY date, date_block_num, shop_id, item_id, item_price, quantity
+"""
+
+EXPORT_CHECK_VERDICTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{c} must be {op} {bound}' AS message, count(*) FILTER (NOT {c} {op} {bound}) AS failed_lines, "
+    f"count(*) FILTER (NOT {c} {op} {bound}) = 0 AS passed FROM sales_train"
+    for c, op, bound in (
+        ("item_id", ">=", 0), ("shop_id", ">=", 0), ("item_price", ">=", 0), ("item_price", "<=", 400000),
+        ("item_cnt_day", ">=", 0), ("item_cnt_day", "<=", 3000), ("date_block_num", ">=", 0),
+    )
+)
+
 SALE_DATE_RANGE_SQL = """
 SELECT CAST(min(strptime(date, '%d.%m.%Y')) AS DATE) AS first_date, CAST(max(strptime(date, '%d.%m.%Y')) AS DATE) AS last_date
 FROM sales_train
