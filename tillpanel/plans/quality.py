@@ -65,8 +65,7 @@ def price_box_stats(spark: SparkSession, source: str) -> DataFrame:
 
 def price_box_stats_approx(spark: SparkSession, source: str, relative_error: float = 0.01) -> DataFrame:
     """Box-plot numbers from approximate quartiles, within ``relative_error`` in rank."""
-    long = Q.measures_long(RetailTables(spark, source).sales(), MEASURES)
-    return Q.box_stats(long, ["measure"], "value", relative_error=relative_error)
+    return Q.approx_box_stats(RetailTables(spark, source).sales(), MEASURES, relative_error)
 
 
 PROFILE_METRICS = (

@@ -130,7 +130,9 @@ def _emitted_before(spark: SparkSession, output: str, batch_id: int, months: lis
             .option("basePath", output)
             .parquet(f"{output}/{SALE_MONTH}={{{','.join(names)}}}")
         )
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None  # none of these months written yet
     return emitted.where(F.col("batch_id") < batch_id).select(*DAILY_KEY)
 
