@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tillpanel.operators.profiling import approx_box_stats
+from tillpanel.operators.profiling import column_box_stats
 from tillpanel.plans import quality
 from tillpanel.plans.cleaning import clean_sales_frame
 from tillpanel.sources.files import csv_scan
@@ -28,8 +28,8 @@ def test_approximate_quartiles_are_within_their_rank_error(spark, small_dir):
 
 def test_a_measure_without_values_has_no_box(spark):
     rows = spark.createDataFrame([(1.0, None), (float("nan"), None)], "a double, b double")
-    assert [tuple(r) for r in approx_box_stats(rows, ["a", "b"], 0.01).collect()] == [("a", 1.0, 1.0, 1.0, 1.0, 1.0, 0)]
-    assert approx_box_stats(rows.limit(0), ["a", "b"], 0.01).count() == 0
+    assert [tuple(r) for r in column_box_stats(rows, ["a", "b"], 0.01).collect()] == [("a", 1.0, 1.0, 1.0, 1.0, 1.0, 0)]
+    assert column_box_stats(rows.limit(0), ["a", "b"], 0.01).count() == 0
 
 
 def test_csv_exports_are_read_by_header_and_cleaned(spark, scratch):

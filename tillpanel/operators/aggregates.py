@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillpanel.operators.quantiles import exact_quantiles
+
 
 def net_units(qty: str = "item_cnt_day"):
     """Sum of quantities with nulls ignored; 0 when every quantity is null."""
@@ -35,18 +37,16 @@ def column_quantiles(
 ) -> DataFrame:
     """One row: the ``p`` quantile of each column over its non-null values.
 
-    Exact quantiles interpolate linearly at (n-1)p; with ``relative_error``
-    they are values of the column within that rank error.
+    Exact quantiles interpolate linearly at (n-1)p and read ``df`` several
+    times; with ``relative_error`` they are values of the column within that
+    rank error.
     """
     names = list(names or [f"p{int(round(p * 100))}_{c}" for c in cols])
-    aggs = []
-    for c, name in zip(cols, names):
-        if relative_error is None:
-            aggs.append(F.percentile(F.col(c), F.lit(p)).alias(name))
-        else:
-            accuracy = max(1, int(math.ceil(1.0 / relative_error)))
-            aggs.append(F.percentile_approx(F.col(c), F.lit(p), accuracy).cast("double").alias(name))
-    return df.agg(*aggs)
+    if relative_error is None:
+        exact = exact_quantiles(df, cols, [p])
+        return df.sparkSession.range(1).select(*[F.lit(exact[c][0]).cast("double").alias(n) for c, n in zip(cols, names)])
+    accuracy = max(1, math.ceil(1.0 / relative_error))
+    return df.agg(*[F.percentile_approx(c, F.lit(p), accuracy).cast("double").alias(n) for c, n in zip(cols, names)])
 
 
 def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:

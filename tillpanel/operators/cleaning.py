@@ -2,8 +2,8 @@
 
 Each function maps a DataFrame to a DataFrame and adds no action, except the
 guards, which run one aggregate so that bad input fails with a count of the
-offending rows, and the quantile steps, which compute their bounds in one
-aggregate and bind them as literals.
+offending rows, and the quantile steps, which find their bounds first and
+bind them as literals.
 """
 
 from __future__ import annotations
@@ -16,17 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillpanel.functions.dates import DAY_FIRST_FORMATS, parse_day_first
-from tillpanel.functions.shops import merge_shop_ids
+from tillpanel.operators.quantiles import exact_quantiles
 
 DEDUPE_KEYS = ("date", "shop_id", "item_id")
 MEASURES = ("item_cnt_day", "item_price")
 
 
-def remap_ids(df: DataFrame, col: str = "shop_id", mapping: dict[int, int] | None = None) -> DataFrame:
-    """Merge duplicate ids (by default the shops booked under two ids)."""
-    return merge_shop_ids(df, col, mapping)
-
-
 def parse_dates(df: DataFrame, col: str = "date", formats: tuple[str, ...] = DAY_FIRST_FORMATS) -> DataFrame:
     """Replace day-first text in ``col`` by a DATE (null where it does not parse)."""
     if isinstance(df.schema[col].dataType, T.DateType):
@@ -138,29 +133,18 @@ def quantile_bounds(
     hi: float = 0.99,
     relative_error: float | None = None,
 ) -> dict[str, tuple[float | None, float | None]]:
-    """Per column, the ``lo`` and ``hi`` quantiles in one aggregate.
+    """Per column, the ``lo`` and ``hi`` quantiles over its values that are neither null nor NaN.
 
     Exact quantiles interpolate linearly at position (n-1)p.  With
-    ``relative_error`` the bounds come from ``percentile_approx`` instead,
-    whose result is a value of the column within that rank error; use it
-    when a column has too many distinct values to hold per task.
+    ``relative_error`` the bounds are values of the column within that rank
+    error instead, found in one reading of ``df``.
     """
-    aggs = []
-    for c in cols:
-        probs = F.array(F.lit(lo), F.lit(hi))
-        value = F.col(c).cast("double")
-        value = F.when(~F.isnan(value), value)
-        if relative_error is None:
-            aggs.append(F.percentile(value, probs).alias(c))
-        else:
-            accuracy = max(1, int(math.ceil(1.0 / relative_error)))
-            aggs.append(F.percentile_approx(value, probs, accuracy).alias(c))
-    row = df.agg(*aggs).first()
-    out = {}
-    for c in cols:
-        bounds = row[c]
-        out[c] = (None, None) if bounds is None else (bounds[0], bounds[1])
-    return out
+    if relative_error is None:
+        return {c: tuple(bounds) for c, bounds in exact_quantiles(df, cols, (lo, hi)).items()}
+    probs, accuracy = F.array(F.lit(lo), F.lit(hi)), max(1, math.ceil(1.0 / relative_error))
+    values = [F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in cols]
+    row = df.agg(*[F.percentile_approx(v, probs, accuracy).alias(c) for c, v in zip(cols, values, strict=True)]).first()
+    return {c: tuple(row[c] or (None, None)) for c in cols}
 
 
 def clip(c: Column, lo: float | None, hi: float | None) -> Column:
@@ -182,9 +166,8 @@ def winsorize(
 ) -> DataFrame:
     """Clip each column to its own global ``lo``/``hi`` quantiles.
 
-    The bounds are computed over ``df`` in one aggregate (a single row comes
-    back to the driver) and applied as literals in the same projection;
-    the row count is unchanged.
+    The bounds are found first (see ``quantile_bounds``) and applied as
+    literals in one projection; the row count is unchanged.
     """
     bounds = quantile_bounds(df, cols, lo, hi, relative_error)
     return df.withColumns({c: clip(F.col(c), *bounds[c]) for c in cols})
@@ -205,17 +188,6 @@ def derive_returns(df: DataFrame, qty: str = "item_cnt_day", out: str = "returns
     return df.withColumn(out, F.when(F.col(qty) < 0, -F.col(qty)).otherwise(F.lit(0.0)))
 
 
-def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Drop the listed columns, ignoring absent ones."""
-    return df.drop(*[c for c in cols if c in df.columns])
-
-
-def filter_values(df: DataFrame, col: str, values: Sequence, select: Sequence[str] | None = None) -> DataFrame:
-    """IN-list filter with an optional projection."""
-    out = df.where(F.col(col).isin(list(values)))
-    return out.select(*select) if select else out
-
-
 _INT_TYPES = [("tinyint", -(2**7), 2**7 - 1), ("smallint", -(2**15), 2**15 - 1), ("int", -(2**31), 2**31 - 1)]
 
 

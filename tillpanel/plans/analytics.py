@@ -20,6 +20,7 @@ from tillpanel.operators import ranking as R
 from tillpanel.operators import timeseries as TS
 from tillpanel.operators.profiling import box_stats, rows_at_max
 from tillpanel.plans.cleaning import QUALITY_CLEAN_SQL, quality_clean_frame
+from tillpanel.sources.files import checkpoint_table
 from tillpanel.sources.tables import RetailTables
 
 
@@ -108,7 +109,7 @@ def price_volume(spark: SparkSession, source: str) -> DataFrame:
 
 def price_volume_p95(spark: SparkSession, source: str) -> DataFrame:
     """Exact 95th percentile of mean price and of net units over the price-volume table."""
-    pv = A.price_volume(RetailTables(spark, source).sales())
+    pv = checkpoint_table(A.price_volume(RetailTables(spark, source).sales()), "price-volume")
     return A.column_quantiles(pv, ["avg_price", "total_units"], 0.95, ["p95_avg_price", "p95_total_units"])
 
 

@@ -13,17 +13,16 @@ from tillpanel.operators.cleaning import (
     MEASURES,
     cap_upper,
     check_parsed,
-    clip,
     coerce_ids,
     dedupe_first,
     derive_returns,
     filter_non_negative,
     filter_positive,
     filter_years,
-    first_line_rank,
     in_years,
     non_negative,
     parse_dates,
+    winsorize,
 )
 from tillpanel.operators.profiling import merge_duplicates
 from tillpanel.sources.files import checkpoint_table
@@ -36,10 +35,31 @@ AUDIT_REASONS = ("duplicate", "negative", "outside_years", "kept")
 
 
 def _first_lines(sales: DataFrame, merges: dict[int, int] | None) -> tuple[DataFrame, int]:
+    """The first line of each (date, merged shop, item), saved for all later steps, and the number of lines read."""
     counts = check_parsed(sales)
     staged = coerce_ids(parse_dates(sales))
     staged = merge_shop_ids(staged, "shop_id", SHOP_MERGES if merges is None else merges)
-    return dedupe_first(staged, DEDUPE_KEYS, ("line_no",)), counts["lines"]
+    first = dedupe_first(staged, DEDUPE_KEYS, ("line_no",)).select(*CLEAN_COLUMNS)
+    return checkpoint_table(first, "first-lines"), counts["lines"]
+
+
+def _audited(first: DataFrame, lines: int, years: tuple[int, int]) -> tuple[DataFrame, dict[str, int]]:
+    """The first lines that pass all rules, and how many of all ``lines`` went at each step."""
+    good, in_range = non_negative(MEASURES), in_years("date", *years)
+    row = first.agg(
+        F.count(F.lit(1)).alias("first_lines"),
+        F.count_if(~good).alias("negative"),
+        F.count_if(good & ~in_range).alias("outside_years"),
+    ).first()
+    audit = {
+        "duplicate": lines - row["first_lines"],
+        "negative": row["negative"],
+        "outside_years": row["outside_years"],
+        "kept": row["first_lines"] - row["negative"] - row["outside_years"],
+    }
+    log.info("cleaning removed %(duplicate)d duplicate, %(negative)d negative or missing, "
+             "%(outside_years)d out-of-range lines; %(kept)d kept", audit)
+    return first.where(good & in_range), audit
 
 
 def clean_sales_with_audit(
@@ -58,45 +78,13 @@ def clean_sales_with_audit(
     keep the years; clip quantity, then price, to their 1% / 99% quantiles
     over the kept rows.
 
-    Jobs: one guard scan over the key columns, one aggregate that yields both
-    the clip bounds and the audit counts, then the lazy result.
+    The raw lines are read by one guard scan and deduplicated once: the first
+    lines are saved, and counts, clip bounds and result are taken from there.
     """
-    first, lines = _first_lines(sales, merges)
-    lo_year, hi_year = years
-    good = non_negative(MEASURES)
-    kept = good & in_years("date", lo_year, hi_year)
-    aggs = [
-        F.count(F.lit(1)).alias("first_lines"),
-        F.count_if(~good).alias("negative"),
-        F.count_if(good & ~in_years("date", lo_year, hi_year)).alias("outside_years"),
-    ]
+    kept, audit = _audited(*_first_lines(sales, merges), years)
     if clip_probs is not None:
-        probs = F.array(*[F.lit(p) for p in clip_probs])
-        for c in ("item_cnt_day", "item_price"):
-            v = F.when(kept, F.col(c))
-            if relative_error is None:
-                aggs.append(F.percentile(v, probs).alias(c))
-            else:
-                accuracy = max(1, int(round(1.0 / relative_error)))
-                aggs.append(F.percentile_approx(v, probs, accuracy).alias(c))
-    row = first.agg(*aggs).first()
-    audit = {
-        "duplicate": lines - row["first_lines"],
-        "negative": row["negative"],
-        "outside_years": row["outside_years"],
-        "kept": row["first_lines"] - row["negative"] - row["outside_years"],
-    }
-    log.info("cleaning removed %(duplicate)d duplicate, %(negative)d negative or missing, "
-             "%(outside_years)d out-of-range lines; %(kept)d kept", audit)
-    out = first.where(kept)
-    if clip_probs is not None:
-        clips = {}
-        for c in ("item_cnt_day", "item_price"):
-            b = row[c]
-            if b is not None:
-                clips[c] = clip(F.col(c), b[0], b[1])
-        out = out.withColumns(clips)
-    return out.select(*CLEAN_COLUMNS), audit
+        kept = winsorize(kept, MEASURES, *clip_probs, relative_error)
+    return kept, audit
 
 
 def clean_sales_frame(sales: DataFrame, **options) -> DataFrame:
@@ -124,25 +112,11 @@ def cleaning_audit_frame(
 ) -> DataFrame:
     """Lines removed by each cleaning step, as a table of four reasons.
 
-    Every raw line is tagged with the first step that removes it (or
-    ``kept``) and the tags are counted, so the four counts always add up to
-    the number of input lines.
+    Every raw line counts for the first step that removes it (or as
+    ``kept``), so the four counts always add up to the number of input lines.
     """
-    spark = sales.sparkSession
-    staged = merge_shop_ids(sales, "shop_id", SHOP_MERGES if merges is None else merges)
-    check_parsed(staged)
-    staged = coerce_ids(parse_dates(staged))
-    reason = (
-        F.when(first_line_rank(DEDUPE_KEYS, ("line_no",)) > 1, F.lit("duplicate"))
-        .when(~non_negative(MEASURES), F.lit("negative"))
-        .when(~in_years("date", *years), F.lit("outside_years"))
-        .otherwise(F.lit("kept"))
-    )
-    counts = staged.select(reason.alias("reason")).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
-    reasons = spark.createDataFrame([(r,) for r in AUDIT_REASONS], "reason string")
-    return reasons.join(F.broadcast(counts), "reason", "left").select(
-        "reason", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
-    )
+    _, audit = clean_sales_with_audit(sales, merges, years, clip_probs=None)
+    return sales.sparkSession.createDataFrame([(r, audit[r]) for r in AUDIT_REASONS], "reason string, rows bigint")
 
 
 def quality_clean_frame(

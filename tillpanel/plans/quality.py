@@ -51,21 +51,14 @@ def rows_at_max_price(spark: SparkSession, source: str) -> DataFrame:
     return Q.rows_at_max(RetailTables(spark, source).sales(), "item_price")
 
 
-def _measure_counts(sales: DataFrame) -> DataFrame:
-    """(measure, value, count of lines), nulls dropped: the exact box-plot input, pre-counted."""
-    long = Q.measures_long(sales, MEASURES)
-    return long.where(F.col("value").isNotNull()).groupBy("measure", "value").agg(F.count(F.lit(1)).alias("_w"))
-
-
 def price_box_stats(spark: SparkSession, source: str) -> DataFrame:
     """Quartiles, whiskers and outliers of daily quantity and price."""
-    counted = _measure_counts(RetailTables(spark, source).sales())
-    return Q.box_stats(counted, ["measure"], "value", weight="_w")
+    return Q.column_box_stats(RetailTables(spark, source).sales(), MEASURES)
 
 
 def price_box_stats_approx(spark: SparkSession, source: str, relative_error: float = 0.01) -> DataFrame:
     """Box-plot numbers from approximate quartiles, within ``relative_error`` in rank."""
-    return Q.approx_box_stats(RetailTables(spark, source).sales(), MEASURES, relative_error)
+    return Q.column_box_stats(RetailTables(spark, source).sales(), MEASURES, relative_error)
 
 
 PROFILE_METRICS = (
