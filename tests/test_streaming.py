@@ -1,5 +1,7 @@
 """Streaming jobs survive stops and restarts and end at the batch answer."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from tillpanel.streaming import (
@@ -35,7 +37,8 @@ def _deliver(spark, landing, batches, start, checkpoint, output):
 
 
 def test_daily_sales_stream_restarts_and_matches_batch(spark, scratch):
-    batches = [LINES[:3], LINES[3:5], LINES[5:]]
+    # Line 2 is sent again in the last delivery, and once more alone.
+    batches = [LINES[:3], LINES[3:5], LINES[5:] + LINES[1:2], LINES[1:2]]
     _deliver(spark, f"{scratch}/in", batches, daily_sales_query, f"{scratch}/ck", f"{scratch}/out")
     got = {(str(r["date"]), r["shop_id"], r["item_id"]): (r["units"], r["lines"]) for r in read_daily_sales(spark, f"{scratch}/out").collect()}
     assert got == {
@@ -44,6 +47,8 @@ def test_daily_sales_stream_restarts_and_matches_batch(spark, scratch):
         ("2013-02-01", 2, 1): (0.0, 1),
         ("2013-02-01", 2, 2): (4.0, 1),
     }
+    stateful = [d for d in Path(f"{scratch}/ck").rglob("*") if d.name == "state"]
+    assert not stateful, "line numbers must not be held as state"
 
 
 def test_block_totals_stream_updates_old_blocks(spark, scratch):

@@ -6,12 +6,12 @@ progress in a checkpoint folder, so it can be stopped and restarted at any
 point: a restart resumes after the last committed batch and never loses or
 repeats one.
 
-Results that change as lines arrive (the daily and monthly totals) are
-written as a change log: every micro-batch writes the rows it updated into
-its own ``batch_id=<n>`` folder, replacing that folder if the batch is
-re-run after a failure, so the write is idempotent.  ``read_latest`` turns
-the log into the current table by keeping each key's row from the latest
-batch.  The first-line stream only ever appends: each batch adds its own folder.
+Every micro-batch writes into folders of its own and replaces them if it is
+run again after a failure, so no write counts twice.  The monthly totals are a
+change log: ``read_latest`` keeps each key's row from the latest batch.  The
+daily totals and the first lines lie in folders by sale month; a batch looks up
+what earlier ones saved in the months it touches, so neither holds state that
+grows with the lines.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillpanel.functions.dates import strict_day_first
@@ -53,12 +52,64 @@ def read_latest(spark: SparkSession, output: str, keys: Sequence[str]) -> DataFr
     return log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
 
 
-def _start(df: DataFrame, checkpoint: str, output: str, once: bool, mode: str = "update") -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(_changelog_writer(output))
+def _start(df: DataFrame, checkpoint: str, write, once: bool, mode: str = "update") -> StreamingQuery:
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+SALE_MONTH = "sale_month"
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  # the folder name Spark gives a null partition value
+# The stored columns, with the two folder levels that every table of batches has.
+_FOLDERS = f", {SALE_MONTH} string, batch_id bigint"
+_KEY = "date date, shop_id bigint, item_id bigint"
+STORED_FIRST_LINES = f"{_KEY}, date_block_num bigint, item_price double, item_cnt_day double, line_no bigint{_FOLDERS}"
+SEEN_LINES = f"{_KEY}, item_cnt_day double, line_no bigint{_FOLDERS}"
+ADDED_TOTALS = f"{_KEY}, units double, lines bigint{_FOLDERS}"
+
+
+def _months(batch: DataFrame) -> list[str]:
+    """The names of the month folders that a batch touches."""
+    months = batch.select(F.date_format("date", "yyyy-MM")).distinct().collect()
+    return sorted(NO_MONTH if m is None else m for (m,) in months)
+
+
+def _saved(spark: SparkSession, path: str, schema: str, months: list[str]) -> DataFrame | None:
+    """Rows that batches saved, listing and reading only the month folders in ``months``."""
+    if not months:
+        return None
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{SALE_MONTH}={{{','.join(months)}}}")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # none of these months written yet
+
+
+def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Save ``rows`` in this batch's own folder of each sale month, replacing only those."""
+    stored = rows.withColumns({SALE_MONTH: F.date_format("date", "yyyy-MM"), "batch_id": F.lit(batch_id)})
+    stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        SALE_MONTH, "batch_id"
+    ).parquet(path)
+
+
+def _new_lines_writer(output: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        where = (batch.sparkSession, f"{output}/lines", SEEN_LINES, _months(batch))
+        new, seen = batch.dropDuplicates(["line_no"]), _saved(*where)
+        if seen is not None:
+            new = new.join(seen.where(F.col("batch_id") < batch_id).select("line_no"), "line_no", "left_anti")
+        _write_batch(new, f"{output}/lines", batch_id)
+        saved = _saved(*where)
+        if saved is not None:
+            own = saved.where(F.col("batch_id") == batch_id).groupBy(*DAILY_KEY)
+            totals = own.agg(F.sum("item_cnt_day").alias("units"), F.count(F.lit(1)).alias("lines"))
+            _write_batch(totals, f"{output}/totals", batch_id)
+
+    return write
+
+
 def daily_sales_query(
     lines: DataFrame,
     checkpoint: str,
@@ -68,29 +119,29 @@ def daily_sales_query(
 ) -> StreamingQuery:
     """Net units and distinct lines per (day, merged shop, item), kept up to date.
 
-    Re-sent copies (same ``line_no``) count once: the stream drops repeated
-    line numbers with its deduplication state.  A late line updates the row
-    of its own day however late it comes.
+    Re-sent copies (same ``line_no``, so the same day) count once, however
+    late they come: each micro-batch drops the lines that earlier batches
+    saved, reading only the sale months it touches, and adds what the others
+    sum to.  No line numbers are held in the stream's state, and a batch that
+    is run again replaces only what it wrote itself.
     """
-    staged = merge_shop_ids(lines.dropDuplicates(["line_no"]), "shop_id", SHOP_MERGES if merges is None else merges)
-    staged = staged.withColumn("date", strict_day_first("date"))
-    totals = staged.groupBy(*DAILY_KEY).agg(
-        F.sum("item_cnt_day").alias("units"), F.count(F.lit(1)).alias("lines")
-    )
-    return _start(totals, checkpoint, output, once)
+    staged = merge_shop_ids(lines, "shop_id", SHOP_MERGES if merges is None else merges)
+    staged = staged.withColumn("date", strict_day_first("date")).select(*DAILY_KEY, "item_cnt_day", "line_no")
+    return _start(staged, checkpoint, _new_lines_writer(output), once, "append")
 
 
 def read_daily_sales(spark: SparkSession, output: str) -> DataFrame:
-    latest = read_latest(spark, output, DAILY_KEY)
-    return latest.select(
-        *DAILY_KEY, F.coalesce(F.col("units"), F.lit(0.0)).alias("units"), F.col("lines").cast("bigint")
+    """The current table: the sums that the batches added to each key."""
+    added = spark.read.schema(ADDED_TOTALS).parquet(f"{output}/totals")
+    return added.groupBy(*DAILY_KEY).agg(
+        F.coalesce(F.sum("units"), F.lit(0.0)).alias("units"), F.sum("lines").alias("lines")
     )
 
 
 def block_totals_query(lines: DataFrame, checkpoint: str, output: str, once: bool = True) -> StreamingQuery:
     """Net units per month block, every line as given; late lines update old blocks."""
     totals = lines.groupBy("date_block_num").agg(F.sum("item_cnt_day").alias("total_units"))
-    return _start(totals, checkpoint, output, once)
+    return _start(totals, checkpoint, _changelog_writer(output), once)
 
 
 def read_block_totals(spark: SparkSession, output: str) -> DataFrame:
@@ -99,42 +150,6 @@ def read_block_totals(spark: SparkSession, output: str) -> DataFrame:
 
 
 FIRST_LINE_COLUMNS = ("date", "shop_id", "item_id", "date_block_num", "item_price", "item_cnt_day", "line_no")
-FIRST_LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("date", T.DateType()),
-        T.StructField("shop_id", T.LongType()),
-        T.StructField("item_id", T.LongType()),
-        T.StructField("date_block_num", T.LongType()),
-        T.StructField("item_price", T.DoubleType()),
-        T.StructField("item_cnt_day", T.DoubleType()),
-        T.StructField("line_no", T.LongType()),
-    ]
-)
-SALE_MONTH = "sale_month"
-NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  # the folder name Spark gives a null partition value
-# The stored layout: the line columns plus the two folder levels.
-STORED_FIRST_LINES = T.StructType(
-    FIRST_LINE_SCHEMA.fields
-    + [T.StructField(SALE_MONTH, T.StringType()), T.StructField("batch_id", T.LongType())]
-)
-
-
-def _emitted_before(spark: SparkSession, output: str, batch_id: int, months: list) -> DataFrame | None:
-    """Keys that earlier batches wrote, listing and reading only the month folders in ``months``."""
-    if not months:
-        return None
-    names = sorted(NO_MONTH if m is None else m for m in months)
-    try:
-        emitted = (
-            spark.read.schema(STORED_FIRST_LINES)
-            .option("basePath", output)
-            .parquet(f"{output}/{SALE_MONTH}={{{','.join(names)}}}")
-        )
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None  # none of these months written yet
-    return emitted.where(F.col("batch_id") < batch_id).select(*DAILY_KEY)
 
 
 def _first_lines_writer(output: str):
@@ -144,16 +159,12 @@ def _first_lines_writer(output: str):
         firsts = batch.groupBy(*DAILY_KEY).agg(
             F.min_by(F.struct(*FIRST_LINE_COLUMNS), "line_no").alias("line")
         ).select("line.*")
-        months = [r[0] for r in batch.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
-        emitted = _emitted_before(batch.sparkSession, output, batch_id, months)
+        emitted = _saved(batch.sparkSession, output, STORED_FIRST_LINES, _months(batch))
         if emitted is not None:
+            emitted = emitted.where(F.col("batch_id") < batch_id)
             same_key = [firsts[k].eqNullSafe(emitted[k]) for k in DAILY_KEY]
             firsts = firsts.join(emitted, same_key[0] & same_key[1] & same_key[2], "left_anti")
-        stored = firsts.withColumns({SALE_MONTH: F.date_format("date", "yyyy-MM"), "batch_id": F.lit(batch_id)})
-        # Dynamic overwrite replaces only this batch's (month, batch) folders.
-        stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            SALE_MONTH, "batch_id"
-        ).parquet(output)
+        _write_batch(firsts, output, batch_id)
 
     return write
 
@@ -179,10 +190,7 @@ def first_lines_query(
     """
     staged = merge_shop_ids(lines, "shop_id", SHOP_MERGES if merges is None else merges)
     staged = staged.withColumn("date", strict_day_first("date")).select(*FIRST_LINE_COLUMNS)
-    writer = staged.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(_first_lines_writer(output))
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(staged, checkpoint, _first_lines_writer(output), once, "append")
 
 
 def read_first_lines(spark: SparkSession, output: str) -> DataFrame:
