@@ -48,11 +48,8 @@ def test_no_python_in_batch_plans(spark, small_dir, job):
 
 def test_panel_windows_reuse_the_item_partitioning(spark, small_dir):
     plan = _plan(features.build_features(spark, small_dir))
-    # Exchanges: dedupe, cell aggregate, item partitioning, blocks broadcast side,
-    # and the item lookup side; none between the grid and the windows.
-    window_part = plan.split("Window")[0]
-    assert "Exchange hashpartitioning(item_id" in plan
-    assert window_part.count("Exchange") <= 3
+    windows = plan[plan.index("Window [") : plan.index("Generate explode")]
+    assert "Exchange" not in windows and "Exchange hashpartitioning(item_id" in plan
 
 
 def test_scans_read_only_the_needed_columns(spark, small_dir):

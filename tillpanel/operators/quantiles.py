@@ -1,71 +1,67 @@
 """Exact quantiles of whole columns in bounded memory, however many values differ.
 
-A quantile is a value of known rank.  Each turn reads the column once to pick
-two approximate quantiles around that rank and once more to count the rows
-below, between and above them, which tells what part of the column holds the
-rank.  A part shrinks by a factor of some thousands each time; once it is
-small, its values are sorted.  Only counts and single values reach the driver,
-and no rows are shuffled.
+A quantile lies between values of known rank.  Approximate quantiles cut the
+column into pieces around these ranks, and the rows of each piece are counted,
+which tells the pieces that hold the ranks.  Those shrink by a factor of some
+thousands each time; once they are small, their values are sorted.  Only
+counts and single values reach the driver, and no rows are shuffled.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Accuracy of the approximate quantiles: their rank is off by at most a part of rows in so many.
+#: The rank of an approximate quantile is off by at most a part of the rows in so many.
 ACCURACY = 10_000
 
-
-@dataclass
-class _Part:
-    """The values of a column from ``low`` to ``high``: how many, the wanted rank among them, and the value after them."""
-
-    column: str
-    rank: int
-    rows: int
-    low: float | None
-    high: float | None
-    after: float | None = None
-
-    def holds(self) -> Column:
-        return F.col(self.column).between(F.lit(self.low), F.lit(self.high))
-
-
-def _row(df: DataFrame, found: Iterable[Column]) -> list:
-    return list(df.agg(*[c.alias(f"c{i}") for i, c in enumerate(found)]).first())
-
-
-def _narrowed(df: DataFrame, parts: list[_Part]) -> list[_Part]:
-    """Each of ``parts`` cut down to a smaller one that holds its rank."""
-    near = []
-    for p in parts:
-        at = [min(1.0, max(0.0, (p.rank + 0.5) / p.rows + d / ACCURACY)) for d in (-2, 2)]
-        near.append(F.percentile_approx(F.when(p.holds(), F.col(p.column)), F.array(*map(F.lit, at)), F.lit(ACCURACY)))
-    pivots = _row(df, near)
-    found = []
-    for p, (a, b) in zip(parts, pivots, strict=True):
-        v = F.col(p.column)
-        for inside in (v < a, v == a, (v > a) & (v < b), (v == b) & F.lit(a < b), v > b):
-            own = F.when(p.holds() & inside, v)
-            found += [F.count(own), F.min(own), F.max(own)]
-    counts = _row(df, found)
-    out = []
-    for i, p in enumerate(parts):
-        pieces = [counts[15 * i + 3 * k : 15 * i + 3 * k + 3] for k in range(5)]
-        pieces = [piece for piece in pieces if piece[0]]
-        rank = p.rank
-        for k, (rows, low, high) in enumerate(pieces):
-            if rank < rows:
-                after = pieces[k + 1][1] if k + 1 < len(pieces) else p.after
-                out.append(_Part(p.column, rank, rows, low, high, after))
-                break
-            rank -= rows
-    return out
+#: Rows, least and greatest value of a piece.
+Piece = tuple[int, float, float]
+
+
+def _around(v: Column, shares: Iterable[float]) -> Column:
+    """Approximate quantiles of ``v`` that most likely enclose the values at ``shares`` of its rows."""
+    near = sorted({min(1.0, max(0.0, s + d / ACCURACY)) for s in shares for d in (-2, 2)})
+    return F.percentile_approx(v, F.array(*map(F.lit, near)), F.lit(ACCURACY))
+
+
+def _cut(rows: DataFrame, pivots: Iterable[float]) -> list[Piece]:
+    """The values between the pivots, and those equal to each, as pieces."""
+    v = F.col("v")
+    place = reduce(lambda n, p: n + (v >= p).cast("int") + (v > p).cast("int"), sorted(set(pivots)), F.lit(0))
+    found = rows.groupBy(place.alias("place")).agg(F.count("v"), F.min("v"), F.max("v"))
+    return [tuple(r)[1:] for r in found.collect()]  # at most two for each pivot, and one
+
+
+def _values_at(rows: DataFrame, ranks: list[int], pivots: list[float], sort_at_most: int) -> dict[int, float]:
+    """The values at ``ranks``, counted from 0, in the order of column ``v``."""
+    pieces = _cut(rows, pivots)
+    while True:
+        pieces.sort(key=lambda piece: piece[1])
+        starts = accumulate((n for n, _, _ in pieces), initial=0)
+        holding = [(p, [r - s for r in ranks if s <= r < s + p[0]], s) for p, s in zip(pieces, starts)]
+        holding = [(p, own, s, F.col("v").between(p[1], p[2])) for p, own, s in holding if own]
+        wide = [(p, own, inside) for p, own, _, inside in holding if p[0] > sort_at_most and p[1] < p[2]]
+        if not wide:
+            break
+        near = rows.agg(*[_around(F.when(inside, F.col("v")), [(r + 0.5) / p[0] for r in own]) for p, own, inside in wide])
+        pivots = [x for found in near.first() for x in found] + [p[1] for p, _, _ in wide]
+        gone = {p for p, _, _ in wide}
+        within = reduce(Column.__or__, [inside for _, _, inside in wide])
+        pieces = [p for p in pieces if p not in gone] + _cut(rows.where(within), pivots)
+    found = {s + r: p[1] for p, own, s, _ in holding for r in own}
+    small = [(own, s, inside) for p, own, s, inside in holding if p[1] < p[2]]
+    if small:
+        ordered = [F.array_sort(F.collect_list(F.when(inside, F.col("v")))) for _, _, inside in small]
+        picked = [F.array(*[F.get(o, F.lit(r)) for r in own]) for o, (own, _, _) in zip(ordered, small)]
+        for (own, s, _), values in zip(small, rows.agg(*picked).first()):
+            found |= {s + r: x for r, x in zip(own, values)}
+    return found
 
 
 def exact_quantiles(
@@ -74,32 +70,23 @@ def exact_quantiles(
     """The quantiles ``probs`` of each column over its values that are neither null nor NaN.
 
     They are linear between the values around position (n-1)p.  A column
-    without values has null quantiles.  ``df`` is read three times or more, so
-    save it first if it is costly to compute.  ``sort_at_most`` says how many
-    rows of a part are sorted at once; it doesn't change the result.
+    without values has null quantiles.  Each column is read three times or
+    more, so save ``df`` first if it is costly to compute.  ``sort_at_most``
+    says how many rows of a piece are sorted at once; it doesn't change the
+    result.
     """
-    rows = df.select(*[F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(c) for c in cols])
-    whole = _row(rows, [f(c) for c in cols for f in (F.count, F.min, F.max)])
-    parts = {}
-    for i, c in enumerate(cols):
-        n, low, high = whole[3 * i : 3 * i + 3]
-        parts |= {(c, p): _Part(c, math.floor((n - 1) * p), n, low, high) for p in probs if n}
-    while wide := {k: p for k, p in parts.items() if p.rows > sort_at_most and p.low < p.high}:
-        parts |= dict(zip(wide, _narrowed(rows, list(wide.values())), strict=True))
-    small = {k: p for k, p in parts.items() if p.low < p.high}
-    pairs = {k: [p.low, p.low if p.rank + 1 < p.rows else p.after] for k, p in parts.items() if k not in small}
-    if small:
-        ordered = [F.array_sort(F.collect_list(F.when(p.holds(), F.col(p.column)))) for p in small.values()]
-        found = _row(rows, [F.slice(o, p.rank + 1, 2) for o, p in zip(ordered, small.values(), strict=True)])
-        pairs |= {k: [*v, p.after][:2] for (k, p), v in zip(small.items(), found, strict=True)}
-    counts = {c: whole[3 * i] for i, c in enumerate(cols)}
-
-    def between(c: str, p: float) -> float | None:
-        if not counts[c]:
-            return None
-        first, second = pairs[c, p]
-        position = (counts[c] - 1) * p
-        share = position - math.floor(position)
-        return first if not share or first == second else first * (1 - share) + second * share
-
-    return {c: [between(c, p) for p in probs] for c in cols}
+    out = {}
+    for c in cols:
+        rows = df.select(F.col(c).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+        n, pivots = rows.agg(F.count("v"), _around(F.col("v"), probs)).first()
+        if not n:
+            out[c] = [None] * len(probs)
+            continue
+        places = [(n - 1) * p for p in probs]
+        ranks = sorted({f(x) for x in places for f in (math.floor, math.ceil)})
+        values = _values_at(rows, ranks, pivots, sort_at_most)
+        out[c] = []
+        for x in places:
+            low, high, share = values[math.floor(x)], values[math.ceil(x)], x - math.floor(x)
+            out[c].append(low if low == high else low * (1 - share) + high * share)
+    return out
