@@ -2,18 +2,16 @@
 
 The corpus is counted in Spark.  Tasks reduce the words and pairs they read to
 counted, sorted blocks, which are merged by ranges of the words' hashes; the
-pairs of very frequent words are spread over all ranges.  The model is a set
-of files of sorted hashes with their values, as many as the corpus needs.
-Workers map the files into memory and look up a block's words in one sorted
-sweep, so what a worker holds doesn't depend on the size of the model.
-
-Pairs that were seen only once keep their share in the discounts and in the
-words' continuation counts but aren't stored: what they would add is given to
-the lower order, and probabilities still sum to one.
+pairs before and after very frequent words are spread over all ranges.  The
+model is a set of files of sorted hashes with their values, as many as the
+corpus needs, and holds every pair that was seen.  Workers map the files into
+memory and look up a block's words in one sorted sweep, so what a worker holds
+doesn't depend on the size of the model.
 """
 
 from __future__ import annotations
 
+import mmap
 import os
 import tempfile
 from collections.abc import Callable, Iterator
@@ -63,14 +61,33 @@ def _range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
 
 
+def _among(words: np.ndarray, some: np.ndarray) -> np.ndarray:
+    """Which words are in ``some``, a short sorted array."""
+    return some[np.minimum(np.searchsorted(some, words), len(some) - 1)] == words if len(some) else np.zeros(len(words), bool)
+
+
+def _pair_range(before: np.ndarray, hashes: np.ndarray, ranges: int, frequent: np.ndarray) -> np.ndarray:
+    """The range that stores a pair: that of its first word, or of its own hash if the first word is very frequent."""
+    return _range_of(np.where(_among(before, frequent), hashes, before), ranges)
+
+
 def _blocks_by(part: np.ndarray, kind: str, *columns: np.ndarray) -> pa.RecordBatch:
     """One row (part, kind, data) for each part that has rows; ``data`` is the columns one after the other."""
     order = np.argsort(part, kind="stable")
-    ids, start = np.unique(part[order], return_index=True)
-    ends = np.append(start[1:], len(order))
-    data = [b"".join(c[order[a:b]].tobytes() for c in columns) for a, b in zip(start, ends, strict=True)]
+    part = part[order]
+    start = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
+    ids, ends = part[start], np.append(start, len(order))[1:]
+    del part
+    offsets = np.append(0, ends) * sum(c.itemsize for c in columns)
+    data, at = np.empty(offsets[-1], np.uint8), 0
+    for first, end in zip(start, ends, strict=True):
+        for c in columns:
+            piece = c[order[first:end]].view(np.uint8)
+            data[at : at + len(piece)] = piece
+            at += len(piece)
+    joined = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
     return pa.RecordBatch.from_arrays(
-        [pa.array(ids, pa.int64()), pa.array([kind] * len(ids), pa.string()), pa.array(data, pa.binary())], names=["part", "kind", "data"]
+        [pa.array(ids, pa.int64()), pa.array([kind] * len(ids), pa.string()), joined.cast(pa.binary())], names=["part", "kind", "data"]
     )
 
 
@@ -128,7 +145,8 @@ def _above(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     def above(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, counts = _columns(pa.Table.from_batches([batch]), "words", U8, U8)
-            yield pa.RecordBatch.from_arrays([pa.array(words[counts > least].view(np.int64))], names=["word"])
+            often = counts > least
+            yield pa.RecordBatch.from_arrays([pa.array(x[often].view(np.int64)) for x in (words, counts)], names=["word", "times"])
 
     return above
 
@@ -138,41 +156,59 @@ def _count_pairs(ranges: int, frequent: np.ndarray) -> Callable[[Iterator[pa.Rec
         held, n = [], 0
 
         def flush() -> pa.RecordBatch:
-            words, code = np.unique(np.concatenate(held), return_inverse=True)
-            at = np.cumsum([0, *map(len, held)])
-            follows = np.ones(len(code), bool)
-            follows[at[:-1]] = False  # each held run begins with the end of the text before
-            code = code.astype(np.int64)
-            pairs, counts = np.unique(code[follows] * len(words) + code[np.flatnonzero(follows) - 1], return_counts=True)
-            word, before = words[pairs // len(words)], words[pairs % len(words)]
-            spread = np.where(np.isin(word, frequent), pair_hashes(before, word), word)
-            return _blocks_by(_range_of(spread, ranges), "pairs", word, before, counts.astype(F4))
+            seq = np.concatenate([[END], *held])  # every held run closes with an end, which comes before the next one
+            held.clear()
+            hashes = pair_hashes(seq[:-1], seq[1:])
+            order = np.argsort(hashes)
+            hashes = hashes[order]
+            start = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+            counts = np.diff(np.append(start, len(hashes))).astype(F4)
+            hashes, order = hashes[start], order[start]
+            before, word = seq[order], seq[order + 1]
+            del seq, order, start
+            hashes = np.where(_among(word, frequent), hashes, word)
+            part = _range_of(hashes, ranges).astype(np.int32)
+            del hashes
+            return _blocks_by(part, "pairs", word, before, counts)
 
         for batch in batches:
             for seq, _ in tokens(batch["text"]):
-                held.append(np.append(END, seq))
+                held.append(seq)
                 n += len(seq)
                 if n >= FLUSH:
                     yield flush()
-                    held, n = [], 0
+                    n = 0
         if held:
             yield flush()
 
     return count
 
 
-def _merge_pairs(ranges: int) -> Callable[[pa.Table], pa.Table]:
+def _merge_pairs(ranges: int, frequent: np.ndarray) -> Callable[[pa.Table], pa.Table]:
     def merge(table: pa.Table) -> pa.Table:
         word, before, counts = _columns(table, "pairs", U8, U8, F4)
-        order = np.argsort(pair_hashes(before, word))
-        word, before, counts = word[order], before[order], counts[order].astype(np.float64)
-        start = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (before[1:] != before[:-1])))
-        word, before, counts = word[start], before[start], np.add.reduceat(counts, start)
+        hashes = pair_hashes(before, word)
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        start = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        counts = np.add.reduceat(counts[order], start, dtype=np.float64)
+        hashes, order = hashes[start], order[start]
+        word, before = word[order], before[order]
+        del order, start
         seen = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
         words, after = np.unique(word, return_counts=True)
-        often = counts > 1
-        kept = _blocks_by(_range_of(before[often], ranges), "pairs", word[often], before[often], counts[often])
-        out = pa.Table.from_batches([_blocks_by(_range_of(words, ranges), "after", words, after.astype(U8)), kept])
+        del word
+        spread = _among(before, frequent)
+        leading, at = np.unique(before[spread], return_inverse=True)
+        level = np.minimum(counts[spread], 3)
+        times = [np.bincount(at[level == k], minlength=len(leading)).astype(U8) for k in (1, 2, 3)]
+        out = pa.Table.from_batches(
+            [
+                _blocks_by(_range_of(words, ranges), "after", words, after.astype(U8)),
+                _blocks_by(_range_of(leading, ranges), "leading", leading, *times),
+                _blocks_by(_pair_range(before, hashes, ranges, frequent), "pairs", hashes, before, counts.astype(F4)),
+            ]
+        )
         return out.append_column("seen", pa.array([seen] + [[0] * 4] * (len(out) - 1), pa.list_(pa.int64())))
 
     return merge
@@ -213,24 +249,34 @@ def _store(folder: str, name: str, *columns: np.ndarray) -> None:
     fs.move(own, f"{path}/{name}")
 
 
-def _write_range(folder: str, of_pairs: np.ndarray, of_words: np.ndarray, seen: list[int], vocabulary: int) -> Callable[[pa.Table], pa.Table]:
+def _write_range(
+    folder: str, of_pairs: np.ndarray, of_words: np.ndarray, seen: list[int], vocabulary: int, frequent: np.ndarray, frequent_counts: np.ndarray
+) -> Callable[[pa.Table], pa.Table]:
     def write(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
         words, counts = summed(*_columns(table, "words", U8, U8))
         known, after = summed(*_columns(table, "after", U8, U8))
-        word, before, times = _columns(table, "pairs", U8, U8, np.dtype("<f8"))
+        leading, *levels = summed(*_columns(table, "leading", U8, U8, U8, U8))
+        hashes, before, times = _columns(table, "pairs", U8, U8, F4)
         different = np.zeros(len(words))
         different[np.searchsorted(words, known)] = after
         total = max(seen[4], 1)
         rest = (of_words[1] * seen[0] + of_words[2] * seen[1] + of_words[3] * seen[5]) / total
         lower = (different - _taken(different, of_words)) / total + rest / (vocabulary + 1)
-        share = (times - _taken(times, of_pairs)) / counts[np.searchsorted(words, before)] if len(words) else times
-        left = 1 - np.bincount(np.searchsorted(words, before), share, len(words)) if len(words) else different
+        spread, taken = _among(before, frequent), _taken(times, of_pairs)
+        own = np.searchsorted(words, before[~spread])
+        of = np.zeros(len(before))
+        of[~spread] = counts[own]
+        of[spread] = frequent_counts[np.searchsorted(frequent, before[spread])]
+        share = (times - taken) / of
+        left = np.bincount(own, taken[~spread], len(words))
+        left[np.searchsorted(words, leading)] = sum(d * n for d, n in zip(of_pairs[1:], levels, strict=True))
+        left /= counts
+        del before, spread, taken, own, of
         _store(folder, f"words-{part}", words, counts, lower.astype(F4), left.astype(F4))
-        hashes = pair_hashes(before, word)
         order = np.argsort(hashes)
         _store(folder, f"pairs-{part}", hashes[order], share[order].astype(F4))
-        return pa.table({"part": [part], "words": [len(words)], "pairs": [len(word)]})
+        return pa.table({"part": [part], "words": [len(words)], "pairs": [len(hashes)]})
 
     return write
 
@@ -244,6 +290,7 @@ class LanguageModel:
     total: int
     vocabulary: int
     unseen: float
+    frequent: np.ndarray
     _files: dict = field(default_factory=dict, repr=False)
 
     def __getstate__(self) -> dict:
@@ -254,20 +301,25 @@ class LanguageModel:
         if name not in self._files:
             fs, path = open_folder(self.folder)
             path = f"{path}/{name}"
-            if not isinstance(fs, pafs.LocalFileSystem):  # a copy that vanishes with the process
-                copy = tempfile.TemporaryFile()
-                with fs.open_input_stream(path) as source:
-                    while chunk := source.read(1 << 24):
-                        copy.write(chunk)
-                copy.flush()
-                path = copy
-            size = os.fstat(path.fileno()).st_size if not isinstance(path, str) else os.path.getsize(path)
+            with open(path, "rb") if isinstance(fs, pafs.LocalFileSystem) else tempfile.TemporaryFile() as file:
+                if not isinstance(fs, pafs.LocalFileSystem):  # a copy that vanishes with the process
+                    with fs.open_input_stream(path) as source:
+                        while chunk := source.read(1 << 24):
+                            file.write(chunk)
+                    file.flush()
+                size = os.fstat(file.fileno()).st_size
+                mapped = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ) if size else None
             n, at, columns = size // sum(t.itemsize for t in types), 0, []
             for t in types:
-                columns.append(np.memmap(path, t, "r", at, n) if n else np.zeros(0, t))
+                columns.append(np.frombuffer(mapped, t, n, at) if n else np.zeros(0, t))
                 at += n * t.itemsize
-            self._files[name] = columns
-        return self._files[name]
+            self._files[name] = mapped, columns
+        return self._files[name][1]
+
+    def _let_go(self, name: str) -> None:
+        """Give back the memory of a file's pages; they are read again when needed."""
+        if mapped := self._files[name][0]:
+            mapped.madvise(mmap.MADV_DONTNEED)
 
     def _find(self, kind: str, parts: np.ndarray, hashes: np.ndarray, *types: np.dtype) -> list[np.ndarray]:
         """The values stored for each hash, 0 where there are none."""
@@ -283,8 +335,14 @@ class LanguageModel:
                     hit = keys[at] == hashes[mine]
                     for o, v in zip(out, values, strict=True):
                         o[mine[hit]] = v[at[hit]]
+                self._let_go(f"{kind}-{part}")
         return out
 
+    def pair_shares(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """What the pairs themselves add to the probability of each word after the one before it."""
+        hashes = pair_hashes(before, words)
+        return self._find("pairs", _pair_range(before, hashes, self.ranges, self.frequent), hashes, F4)[0]
+
     def scores(self, column: pa.Array) -> Iterator[np.ndarray]:
         """Of each text: tokens, known tokens, log10 probabilities by single words and by the model."""
         for seq, first in tokens(column):
@@ -297,8 +355,7 @@ class LanguageModel:
             before = np.append(end, code[:-1])
             pairs, of = np.unique(code * len(words) + before, return_inverse=True)
             word, previous = pairs // len(words), pairs % len(words)
-            hashes = pair_hashes(words[previous], words[word])
-            (share,) = self._find("pairs", _range_of(words[previous], self.ranges), hashes, F4)
+            share = self.pair_shares(words[previous], words[word])
             model = np.log10(share + left[previous] * lower[word])[of]
             base = np.log10((counts.astype(np.float64) + 1) / (self.total + self.vocabulary + 1))[code]
             sums = [np.add.reduceat(x, first[:-1]) for x in ((counts > 0).astype(np.int64)[code], base, model)]
@@ -316,10 +373,10 @@ def language_model(docs: DataFrame) -> LanguageModel:
     merged = texts.mapInArrow(_count_words(ranges), BLOCK).groupBy("part")
     words = checkpoint_table(merged.applyInArrow(_merge_words, BLOCK + ", distinct long, total long"), "words")
     total, vocabulary = (x or 0 for x in words.agg(F.sum("total"), F.sum("distinct")).first())
-    frequent = words.select("part", "kind", "data").mapInArrow(_above(total * FREQUENT), "word long").collect()  # at most 1 / FREQUENT
-    frequent = np.array([r[0] for r in frequent], np.int64).view(U8)
+    often = words.select("part", "kind", "data").mapInArrow(_above(total * FREQUENT), "word long, times long").collect()  # at most 1 / FREQUENT
+    frequent, frequent_counts = summed(*np.array(often, np.int64).reshape(-1, 2).T.copy().view(U8))
     merged = texts.mapInArrow(_count_pairs(ranges, frequent), BLOCK).groupBy("part")
-    pairs = checkpoint_table(merged.applyInArrow(_merge_pairs(ranges), BLOCK + ", seen array<long>"), "pairs")
+    pairs = checkpoint_table(merged.applyInArrow(_merge_pairs(ranges, frequent), BLOCK + ", seen array<long>"), "pairs")
     seen = F.array(*[F.coalesce(F.sum(F.get("seen", F.lit(k))), F.lit(0)) for k in range(6)])
     of_pairs = discounts(pairs.agg(seen).first()[0][:4])
     after = pairs.where("kind = 'after'").drop("seen").groupBy("part").applyInArrow(_continuations, BLOCK + ", seen array<long>")
@@ -327,14 +384,15 @@ def language_model(docs: DataFrame) -> LanguageModel:
     counts = after.agg(seen).first()[0]
     of_words = discounts(counts[:4])
     folder = new_work_path(spark, "language-model")
-    everything = words.select("part", "kind", "data").union(after.drop("seen")).union(pairs.where("kind = 'pairs'").drop("seen"))
-    write = _write_range(folder, of_pairs, of_words, counts, vocabulary)
+    everything = words.select("part", "kind", "data").union(after.drop("seen")).union(pairs.where("kind != 'after'").drop("seen"))
+    write = _write_range(folder, of_pairs, of_words, counts, vocabulary, frequent, frequent_counts)
     written = everything.groupBy("part").applyInArrow(write, "part long, words long, pairs long").select("part").collect()
     for part in set(range(ranges)) - {r[0] for r in written}:
         _store(folder, f"words-{part}")
         _store(folder, f"pairs-{part}")
     rest = of_words[1] * counts[0] + of_words[2] * counts[1] + of_words[3] * counts[5]
-    return LanguageModel(folder, ranges, total, vocabulary, rest / max(counts[4], 1) / (vocabulary + 1) if total else 1.0)
+    unseen = rest / max(counts[4], 1) / (vocabulary + 1) if total else 1.0
+    return LanguageModel(folder, ranges, total, vocabulary, unseen, frequent)
 
 
 def scored(docs: DataFrame, model: LanguageModel) -> DataFrame:
