@@ -6,11 +6,18 @@ For each template the densest window of its own length is compared with it:
 twice the number of shared bigrams over the sum of both sizes.  A text whose
 words share too few bigrams with a template to reach the threshold in a
 window of any size isn't compared with it.
+
+Templates are whole licences, the headers that files carry and the lines that
+name a licence.  A line must also hold the last two words of its template, so
+that "licensed under the" alone names none.  Where several templates match one
+place, the one wins that shares the most bigrams, less those that only the
+text or only the template has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +25,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillpanel.llm.text import LETTERS, blocks, ngram_hashes, read_documents, word_hashes
 
-#: Public licence notices by their short names: the lines that projects use and the first paragraphs of longer texts.
+_BSD_START = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution. "
+)
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+    "from this software without specific prior written permission. "
+)
+_BSD_END = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, "
+    "BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT "
+    "SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL "
+    "DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS "
+    "INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE "
+    "OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+_GNU_HEADERS = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free "
+    "Software Foundation, either version 3 of the License, or (at your option) any later version."
+)
+_CC = {
+    "CC BY": "Attribution",
+    "CC BY-SA": "Attribution-ShareAlike",
+    "CC BY-ND": "Attribution-NoDerivatives",
+    "CC BY-NC": "Attribution-NonCommercial",
+    "CC BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "CC BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+#: Public licence notices by their short names: the lines that projects use, file headers and longer passages.
 TEMPLATES = {
     "Apache-2.0 line": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0 header": (
@@ -48,7 +86,65 @@ TEMPLATES = {
     "CC BY-NC line": "Licensed under CC BY-NC 4.0.",
     "CC BY-SA line": "Licensed under CC BY-SA 4.0.",
     "CC BY line": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "LGPL header": _GNU_HEADERS.format("Lesser General Public License"),
+    "AGPL header": _GNU_HEADERS.format("Affero General Public License"),
+    "MPL-2.0 header": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
+    ),
+    "Boost-1.0 header": (
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at "
+        "https://www.boost.org/LICENSE_1_0.txt)"
+    ),
+    "BSD header": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+    "Unlicense header": "This is free and unencumbered software released into the public domain.",
+    "CC0 header": (
+        "To the extent possible under law, the author has dedicated all copyright and related and neighboring rights to this "
+        "software to the public domain worldwide. This software is distributed without any warranty."
+    ),
+    "GPL-3": "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
+    "AGPL-3": (
+        "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, specifically "
+        "designed to ensure cooperation with the community in the case of network server software."
+    ),
+    "BSD-2-Clause": _BSD_START + _BSD_END,
+    "BSD-3-Clause": _BSD_START + "3. " + _BSD_NAMES + _BSD_END,
+    "BSD-4-Clause": (
+        _BSD_START + "3. All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+        "This product includes software developed by the organization. 4. " + _BSD_NAMES + _BSD_END
+    ),
+    **{
+        name: (
+            "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this "
+            f"Creative Commons {title} 4.0 International Public License (\"Public License\")."
+        )
+        for name, title in _CC.items()
+    },
+    **{
+        path.name.removesuffix(".txt"): path.read_text("utf-8")
+        for path in sorted(files("tillpanel.llm").joinpath("license_texts").iterdir(), key=lambda path: path.name)
+    },
+}
+
+#: What licences are called in lines such as "Licensed under the ...".
+NAMES = {
+    "Apache-2.0 line": ("the Apache License", "the Apache Software License", "Apache"),
+    "MIT line": ("the MIT License", "the MIT", "MIT"),
+    "ISC line": ("the ISC License", "ISC"),
+    "BSD line": ("the BSD License", "the BSD 3-Clause License", "the New BSD License", "the Modified BSD License", "the Simplified BSD License", "BSD"),
+    "GPL line": ("the GNU General Public License", "the GNU GPL", "the GPL", "GPL"),
+    "LGPL line": ("the GNU Lesser General Public License", "the GNU Library General Public License", "the GNU LGPL", "the LGPL", "LGPL"),
+    "AGPL line": ("the GNU Affero General Public License", "the GNU AGPL", "the AGPL", "AGPL"),
+    "MPL line": ("the Mozilla Public License", "the MPL", "MPL"),
+    "Boost line": ("the Boost Software License", "the Boost License"),
+    "Unlicense line": ("the Unlicense", "Unlicense"),
+    "CC0 line": ("CC0", "the CC0 License", "Creative Commons Zero", "the Creative Commons CC0 Universal"),
+    **{
+        f"{name} line": (name, f"the {name} License", *[f"{a} Creative Commons {title}{b}" for a in ("a", "the") for b in ("", " International License")])
+        for name, title in _CC.items()
+    },
 }
+LINES = [(label, f"{start} {name}") for label, names in NAMES.items() for name in names for start in ("licensed under", "released under", "terms of")]
 
 
 def bigrams(text: str) -> np.ndarray:
@@ -58,23 +154,29 @@ def bigrams(text: str) -> np.ndarray:
     return ngram_hashes(words, first, 2)[0]
 
 
-def best_window(found: np.ndarray, template: np.ndarray) -> tuple[float, int, int]:
-    """(Dice coefficient, first bigram, number of bigrams) of the window most like ``template``."""
+def best_window(found: np.ndarray, template: np.ndarray, size: int) -> tuple[int, float, int, int]:
+    """(lead, Dice coefficient, first bigram, number of bigrams) of the window of up to ``size`` bigrams most like ``template``.
+
+    The lead is the number of shared bigrams less those that only one side has.
+    """
     shared = np.isin(found, template)
-    size = min(len(template), len(found))
+    size = min(size, len(found))
     sums = np.concatenate([[0], np.cumsum(shared)])
     begin = int(np.argmax(sums[size:] - sums[:-size]))
     own = np.flatnonzero(shared[begin : begin + size])
     begin, end = begin + int(own[0]), begin + int(own[-1]) + 1
     window = np.unique(found[begin:end])
-    return 2 * len(np.intersect1d(window, template)) / (len(window) + len(template)), begin, end - begin
+    both, sizes = len(np.intersect1d(window, template)), len(window) + len(template)
+    return 3 * both - sizes, 2 * both / sizes, begin, end - begin
 
 
-def _scan(templates: dict[str, np.ndarray], least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    names = list(templates)
-    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *templates.values()]))
-    member = np.array([np.isin(known, templates[name]) for name in names]).reshape(len(names), len(known))
-    needed = np.array([len(templates[name]) * least / (2 - least) for name in names])
+def _scan(templates: list[tuple[str, np.ndarray, bool]], least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    different = [np.unique(found) for _, found, _ in templates]
+    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *different]))
+    member = np.zeros((len(known), len(templates)), bool)
+    for k, found in enumerate(different):
+        member[np.searchsorted(known, found), k] = True
+    needed = np.array([len(found) * least / (2 - least) for found in different])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,12 +187,17 @@ def _scan(templates: dict[str, np.ndarray], least: float) -> Callable[[Iterator[
                 place = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
                 hits = np.flatnonzero(known[place] == pairs) if len(known) else place[:0]
                 text = np.searchsorted(at, hits, "right") - 1
-                for i in np.unique(text).tolist():
-                    shared = member[:, np.unique(place[hits[text == i]])].sum(1)
-                    likely = np.flatnonzero(shared >= needed).tolist()
-                    found = [(*best_window(pairs[at[i] : at[i + 1]], templates[names[k]]), names[k]) for k in likely]
+                ids, start = np.unique(text, return_index=True)
+                for i, own in zip(ids.tolist(), np.split(hits, start[1:]), strict=False):
+                    shared = np.count_nonzero(member[np.unique(place[own])], axis=0)
+                    found, own = [], pairs[at[i] : at[i + 1]]
+                    for k in np.flatnonzero(shared >= needed).tolist():
+                        name, whole, is_line = templates[k]
+                        window = best_window(own, different[k], len(whole))
+                        if not is_line or whole[-1] in own[window[2] : window[2] + window[3]]:
+                            found.append((*window, name))
                     taken: list[tuple[int, int]] = []
-                    for dice, begin, size, name in sorted(found, key=lambda x: (-x[0], -x[2])):
+                    for _, dice, begin, size, name in sorted(found, key=lambda x: (-x[0], -x[1])):
                         if dice >= least and all(begin >= b or begin + size <= a for a, b in taken):
                             taken.append((begin, begin + size))
                             rows.append(row + i)
@@ -108,15 +215,19 @@ def _scan(templates: dict[str, np.ndarray], least: float) -> Callable[[Iterator[
 def license_notices(docs: DataFrame, templates: dict[str, str] | None = None, least: float = 0.8) -> DataFrame:
     """One row for each row of ``docs`` and each template it holds.
 
-    Where windows of several templates overlap, the most alike is reported.
+    Where windows of several templates overlap, the one with the largest lead
+    is reported (see ``best_window``).
     ``dice`` is the likeness of the best window, which begins at word
     ``first_word`` of the normalised text and has ``n_words`` words.  Null,
     empty and one-word texts hold none, and templates of fewer than two words
     are never found.  An empty table gives an empty result; other columns are
     ignored.
     """
-    hashed = {name: np.unique(bigrams(text)) for name, text in (TEMPLATES if templates is None else templates).items()}
-    hashed = {name: found for name, found in hashed.items() if len(found)}
+    texts = [(name, text, False) for name, text in (TEMPLATES if templates is None else templates).items()]
+    if templates is None:
+        texts += [(name, text, True) for name, text in LINES]
+    hashed = [(name, bigrams(text), is_line) for name, text, is_line in texts]
+    hashed = [x for x in hashed if len(x[1])]
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, license string, dice double, first_word long, n_words long"
     return docs.select("doc_id", "text").mapInArrow(_scan(hashed, least), schema)
 
