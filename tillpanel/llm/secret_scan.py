@@ -3,8 +3,8 @@
 Passwords and keys are found by their form.  Every other long run of letters
 and digits is then held against a battery of tests.  For the encoding it seems
 to be in, a chi-squared test compares how often each character occurs, a runs
-test how often the string changes between the halves of the alphabet, and a
-serial test how far neighbours depend on each other.  Their combined p-values
+test whether capitals, small letters and digits alternate as often as they
+would by chance, and a serial test how far neighbours depend on each other.  Their combined p-values
 are judged together for strings of similar length with Benjamini and
 Hochberg's procedure: those it tells apart from random strings are ordinary
 text, the rest are reported.  Everything is a column expression.
@@ -12,7 +12,9 @@ text, the rest are reported.  Everything is a column expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import string
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillpanel.llm.text import read_documents
@@ -21,6 +23,8 @@ from tillpanel.sources.files import checkpoint_table
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
+#: Characters that an assigned value needs.
+LEAST_ASSIGNED = 6
 LONG = r"[A-Za-z0-9+/_-]{20,}"
 #: Kinds in the order in which spans at the same place are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -38,23 +42,35 @@ ENCODINGS = (
 BINS, PER_POWER = 400, 20
 
 
-def spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0) -> Column:
-    """An array of (begin, kind, end, value) for the matches whose ``group`` has ``least`` characters or more."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
-    between = F.split(text, pattern, -1)
-    empty = "array<struct<begin:bigint,kind:int,end:bigint,value:string>>"
+def matches(text: Column, pattern: str, kind: str, group: int = 0) -> Column:
+    """An array of (kind, gap, size, value) for all matches: characters since the last match, own characters, and ``group``."""
+    whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
+    all_pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("match"), values.alias("value"))
+    found = F.transform(
+        F.filter(all_pieces, lambda x: x["match"].isNotNull()),
+        lambda x: F.struct(
+            F.lit(KINDS.index(kind)).alias("kind"), F.length(x["gap"]).alias("gap"), F.length(x["match"]).alias("size"), x["value"].alias("value")
+        ),
+    )
+    return F.when(F.rlike(text, F.lit(pattern)), found).otherwise(F.array().cast("array<struct<kind:int,gap:int,size:int,value:string>>"))
+
 
-    def add(state: Column, i: Column) -> Column:
-        begin = state["at"] + F.length(F.get(between, i))
-        end = begin + F.length(F.get(matches, i))
-        one = F.array(F.struct(begin.alias("begin"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), F.get(values, i).alias("value")))
-        return F.struct(end.alias("at"), F.concat(state["found"], one).alias("found"))
+def spans(found: DataFrame) -> DataFrame:
+    """(row, begin, kind, end, value) of the exploded :func:`matches`, whose places are running sums."""
+    before = Window.partitionBy("row", "kind").orderBy("pos")
+    ends = found.select("row", F.posexplode("found").alias("pos", "match")).select("row", "pos", "match.*")
+    ends = ends.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(before))
+    return ends.select("row", (F.col("end") - F.col("size")).alias("begin"), "kind", "end", "value")
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(empty).alias("found"))
-    found = F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), start, add, lambda s: s["found"])
-    found = F.filter(found, lambda x: F.length(x["value"]) >= least)
-    return F.when(F.rlike(text, F.lit(pattern)), found).otherwise(F.array().cast(empty))
+
+def apart_from_known(found: DataFrame) -> DataFrame:
+    """The long strings of ``found`` that overlap no known form, by one pass over the spans in either direction."""
+    known = F.col("kind") < KINDS.index("random")
+    before, after = Window.partitionBy("row").orderBy("begin"), Window.partitionBy("row").orderBy(F.desc("begin"))
+    reached = F.coalesce(F.max(F.when(known, F.col("end"))).over(before) > F.col("begin"), F.lit(False))
+    entered = F.coalesce(F.min(F.when(known, F.col("begin"))).over(after) < F.col("end"), F.lit(False))
+    return found.withColumn("overlaps", reached | entered).where(~known & ~F.col("overlaps")).drop("overlaps")
 
 
 def _tail(z: Column) -> Column:
@@ -65,13 +81,27 @@ def _tail(z: Column) -> Column:
     return F.when(z >= 0, beyond).otherwise(1 - beyond)
 
 
+def _class(c: Column) -> Column:
+    """Digits, capitals, small letters and other characters as 0 to 3."""
+    return F.when(c.between("0", "9"), 0).when(c.between("A", "Z"), 1).when(c.between("a", "z"), 2).otherwise(3)
+
+
+def _encoding(letters: str) -> Column:
+    """An alphabet, the chance that neighbours of a random string differ in class, and how far that of one pair moves the next."""
+    of = [sum(x in group for x in letters) / len(letters) for group in (string.digits, string.ascii_uppercase, string.ascii_lowercase, "-_+/")]
+    change = 1 - sum(x * x for x in of)
+    twice = sum(x * (1 - x) ** 2 for x in of) - change**2
+    return F.struct(F.lit(letters).alias("alphabet"), F.lit(change).alias("change"), F.lit(twice).alias("twice"))
+
+
 def randomness(strings: DataFrame) -> DataFrame:
     """``strings`` with ``p``, the chance that a random string of its encoding looks as ordered as ``value``."""
-    alphabet = F.lit(ENCODINGS[-1][1])
+    encoding = _encoding(ENCODINGS[-1][1])
     for pattern, letters in reversed(ENCODINGS[:-1]):
-        alphabet = F.when(F.rlike("value", F.lit(pattern)), F.lit(letters)).otherwise(alphabet)
+        encoding = F.when(F.rlike("value", F.lit(pattern)), _encoding(letters)).otherwise(encoding)
     codes = F.transform(F.split("value", ""), lambda c: F.instr(F.col("alphabet"), c) - 1)
-    strings = strings.withColumn("alphabet", alphabet).withColumns(
+    columns = strings.columns
+    strings = strings.withColumn("encoding", encoding).select(*columns, "encoding.*").withColumns(
         {"k": F.length("alphabet").cast("double"), "codes": F.filter(codes, lambda c: c >= 0)}
     )
     n = F.size("codes").cast("double")
@@ -81,15 +111,18 @@ def randomness(strings: DataFrame) -> DataFrame:
     chi = squares * F.col("k") / n - n
     wilson = (F.cbrt(chi / freedom) - (1 - 2 / (9 * freedom))) / F.sqrt(2 / (9 * freedom))
     next_to = F.arrays_zip(F.slice("codes", 1, F.size("codes") - 1).alias("a"), F.slice("codes", 2, F.size("codes") - 1).alias("b"))
-    half = F.col("k") / 2
-    changes = F.size(F.filter("pairs", lambda p: (p["a"] < half) != (p["b"] < half)))
-    runs = F.abs(changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
+    classes = F.transform(F.col("codes"), lambda c: _class(F.substr("alphabet", c + 1, F.lit(1))))
+    strings = strings.withColumn("classes", classes)
+    last = F.size("classes") - 1
+    changes = F.size(F.filter(F.zip_with(F.slice("classes", 1, last), F.slice("classes", 2, last), lambda a, b: a != b), lambda x: x))
+    mean, spread = (n - 1) * F.col("change"), (n - 1) * F.col("change") * (1 - F.col("change")) + 2 * (n - 2) * F.col("twice")
+    runs = (mean - changes) / F.sqrt(spread)
     middle, variance = freedom / 2, (F.col("k") * F.col("k") - 1) / 12
     serial = F.abs(total(F.transform("pairs", lambda p: (p["a"] - middle) * (p["b"] - middle)))) / (variance * F.sqrt(n - 1))
     tests = strings.withColumn("pairs", next_to).select(
-        *strings.columns, _tail(wilson).alias("frequency"), (2 * _tail(runs)).alias("changes"), (2 * _tail(serial)).alias("dependence")
+        *columns, _tail(wilson).alias("frequency"), _tail(runs).alias("changes"), (2 * _tail(serial)).alias("dependence")
     )
-    return tests.withColumn("p", F.least(F.lit(1.0), 3 * F.least("frequency", "changes", "dependence"))).drop("alphabet", "codes", "k")
+    return tests.withColumn("p", F.least(F.lit(1.0), 3 * F.least("frequency", "changes", "dependence")))
 
 
 def _length_class() -> Column:
@@ -124,17 +157,17 @@ def secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
     none.  An empty table gives an empty result; other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    known = F.concat(spans(text, ASSIGN, "assign", 2, 6), spans(text, ACCESS, "access"), spans(text, HEX, "hex"))
-    found = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", known.alias("known"), spans(text, LONG, "random").alias("long"))
-    apart = F.filter("long", lambda x: ~F.exists("known", lambda y: (y["begin"] < x["end"]) & (x["begin"] < y["end"])))
-    found = checkpoint_table(found.withColumn("long", apart), "secrets")
-    tested = checkpoint_table(randomness(found.select("row", F.explode("long").alias("span")).select("row", "span", "span.value")), "tests")
+    forms = [matches(text, ASSIGN, "assign", 2), matches(text, ACCESS, "access"), matches(text, HEX, "hex"), matches(text, LONG, "random")]
+    rows = checkpoint_table(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.concat(*forms).alias("found")), "matches")
+    found = spans(rows).where((F.col("kind") > 0) | (F.length("value") >= LEAST_ASSIGNED))
+    found = checkpoint_table(found, "spans")
+    tested = checkpoint_table(randomness(apart_from_known(found)), "tests")
     limits = F.create_map(*[F.lit(x) for item in ordinary_below(tested, rate).items() for x in item] or [F.lit(0), F.lit(0)])
-    random = tested.where(_bin() > F.element_at(limits, _length_class()))
-    random = random.groupBy("row").agg(F.collect_list("span").alias("random"))
-    return found.join(random, "row", "left").select(
-        "doc_id", F.sort_array(F.when(F.col("random").isNull(), F.col("known")).otherwise(F.concat("known", "random"))).alias("found")
-    )
+    random = tested.where(_bin() > F.element_at(limits, _length_class())).select(*found.columns)
+    own = found.where(F.col("kind") < KINDS.index("random")).union(random).groupBy("row")
+    own = own.agg(F.sort_array(F.collect_list(F.struct("begin", "kind", "end", "value"))).alias("found"))
+    none = F.array().cast(own.schema["found"].dataType)
+    return rows.select("row", "doc_id").join(own, "row", "left").select("doc_id", F.coalesce("found", none).alias("found"))
 
 
 def secret_digests(found: DataFrame) -> DataFrame:
