@@ -15,7 +15,7 @@ import mmap
 import os
 import tempfile
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,10 @@ from tillpanel.sources.files import checkpoint_table
 END = np.uint64(0x2545F4914F6CDD1D)
 #: Words that make up more than this share of all words have their pairs spread over all ranges.
 FREQUENT = 1 / 1000
-FLUSH = 4_000_000
+#: A worker counts this many words at a time; its memory depends on this number, not on the corpus.
+FLUSH = 1_000_000
+#: Ranges of the model for each partition of the corpus; the more, the less one task merges at a time.
+RANGES_PER_PARTITION = 3
 
 U8, F4 = np.dtype("<u8"), np.dtype("<f4")
 _LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -234,10 +237,21 @@ def _continuations(table: pa.Table) -> pa.Table:
     return pa.table({"part": table["part"].slice(0, 1), "kind": ["after"], "data": data, "seen": pa.array(seen, pa.list_(pa.int64()))})
 
 
+#: Names that Spark gives to stores, with those under which Arrow knows them.
+STORES = {"s3a://": "s3://", "s3n://": "s3://", "wasbs://": "abfss://", "wasb://": "abfs://", "dbfs:/": "/dbfs/"}
+
+
 def open_folder(uri: str) -> tuple[pafs.FileSystem, str]:
+    for name, known in STORES.items():
+        if uri.startswith(name):
+            uri = known + uri.removeprefix(name).lstrip("/")
     return pafs.FileSystem.from_uri(uri) if "://" in uri or uri.startswith("file:") else (pafs.LocalFileSystem(), uri)
 
 
+#: The files that this process has mapped, by folder and name; those of one model at a time.
+_mapped: dict[str, dict[str, tuple[mmap.mmap | None, list[np.ndarray]]]] = {}
+
+
 def _store(folder: str, name: str, *columns: np.ndarray) -> None:
     """Write columns to one file; a repeated task replaces it by the same content."""
     fs, path = open_folder(folder)
@@ -291,14 +305,16 @@ class LanguageModel:
     vocabulary: int
     unseen: float
     frequent: np.ndarray
-    _files: dict = field(default_factory=dict, repr=False)
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"_files": {}}
+    def _files(self) -> dict[str, tuple[mmap.mmap | None, list[np.ndarray]]]:
+        if self.folder not in _mapped:
+            _mapped.clear()
+        return _mapped.setdefault(self.folder, {})
 
     def _file(self, name: str, *types: np.dtype) -> list[np.ndarray]:
-        """The columns of one file, mapped into memory."""
-        if name not in self._files:
+        """The columns of one file, mapped into memory once for all tasks of a worker."""
+        files = self._files()
+        if name not in files:
             fs, path = open_folder(self.folder)
             path = f"{path}/{name}"
             with open(path, "rb") if isinstance(fs, pafs.LocalFileSystem) else tempfile.TemporaryFile() as file:
@@ -313,12 +329,12 @@ class LanguageModel:
             for t in types:
                 columns.append(np.frombuffer(mapped, t, n, at) if n else np.zeros(0, t))
                 at += n * t.itemsize
-            self._files[name] = mapped, columns
-        return self._files[name][1]
+            files[name] = mapped, columns
+        return files[name][1]
 
     def _let_go(self, name: str) -> None:
         """Give back the memory of a file's pages; they are read again when needed."""
-        if mapped := self._files[name][0]:
+        if mapped := self._files()[name][0]:
             mapped.madvise(mmap.MADV_DONTNEED)
 
     def _find(self, kind: str, parts: np.ndarray, hashes: np.ndarray, *types: np.dtype) -> list[np.ndarray]:
@@ -369,7 +385,7 @@ def language_model(docs: DataFrame) -> LanguageModel:
     an end.  Without any rows every word is unseen.
     """
     spark, texts = docs.sparkSession, docs.select("text")
-    ranges = max(1, texts.rdd.getNumPartitions())
+    ranges = RANGES_PER_PARTITION * max(1, texts.rdd.getNumPartitions())
     merged = texts.mapInArrow(_count_words(ranges), BLOCK).groupBy("part")
     words = checkpoint_table(merged.applyInArrow(_merge_words, BLOCK + ", distinct long, total long"), "words")
     total, vocabulary = (x or 0 for x in words.agg(F.sum("total"), F.sum("distinct")).first())
