@@ -75,8 +75,11 @@ def _pair_range(before: np.ndarray, hashes: np.ndarray, ranges: int, frequent: n
 
 
 def _blocks_by(part: np.ndarray, kind: str, *columns: np.ndarray) -> pa.RecordBatch:
-    """One row (part, kind, data) for each part that has rows; ``data`` is the columns one after the other."""
-    order = np.argsort(part, kind="stable")
+    """One row (part, kind, data) for each part that has rows; ``data`` is the columns one after the other.
+
+    Rows are sorted by the first column, whose repeated values then take little room when compressed.
+    """
+    order = np.lexsort((columns[0], part))
     part = part[order]
     start = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
     ids, ends = part[start], np.append(start, len(order))[1:]
@@ -209,7 +212,7 @@ def _merge_pairs(ranges: int, frequent: np.ndarray) -> Callable[[pa.Table], pa.T
             [
                 _blocks_by(_range_of(words, ranges), "after", words, after.astype(U8)),
                 _blocks_by(_range_of(leading, ranges), "leading", leading, *times),
-                _blocks_by(_pair_range(before, hashes, ranges, frequent), "pairs", hashes, before, counts.astype(F4)),
+                _blocks_by(_pair_range(before, hashes, ranges, frequent), "pairs", before, hashes, counts.astype(F4)),
             ]
         )
         return out.append_column("seen", pa.array([seen] + [[0] * 4] * (len(out) - 1), pa.list_(pa.int64())))
@@ -271,7 +274,7 @@ def _write_range(
         words, counts = summed(*_columns(table, "words", U8, U8))
         known, after = summed(*_columns(table, "after", U8, U8))
         leading, *levels = summed(*_columns(table, "leading", U8, U8, U8, U8))
-        hashes, before, times = _columns(table, "pairs", U8, U8, F4)
+        before, hashes, times = _columns(table, "pairs", U8, U8, F4)
         different = np.zeros(len(words))
         different[np.searchsorted(words, known)] = after
         total = max(seen[4], 1)
