@@ -34,8 +34,12 @@ def monthly_cells(daily: DataFrame, qty: str = "item_cnt_day", price: str = "ite
 
 
 def by_item(cells: DataFrame) -> DataFrame:
-    """Hash-partition cells by item, leaving the partition count to adaptive execution."""
-    return cells.repartition("item_id")
+    """Hash-partition by item, into as many partitions as a shuffle has.
+
+    The number is given, since adaptive execution would choose it by the size
+    of the cells, and the grid that grows from them is many times larger.
+    """
+    return cells.repartition(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")), "item_id")
 
 
 def observed_blocks(cells: DataFrame) -> Column:
@@ -59,17 +63,18 @@ def known_pairs(cells: DataFrame) -> DataFrame:
     )
 
 
-def cumulative_grid(cells: DataFrame) -> DataFrame:
+def cumulative_grid(cells: DataFrame, blocks: Column | None = None) -> DataFrame:
     """Every known pair in every observed block from its first sale on.
 
     A pair gets a row for each observed block at or after its first block;
     cells it lacks get quantity 0 and price 0.  A block with no sale
-    anywhere is not observed and gets no rows.  Built from one aggregate
+    anywhere is not observed and gets no rows; ``blocks`` gives the observed
+    ones where the cells are only some of all.  Built from one aggregate
     per pair (its cells, at most one per month, as a map) exploded over the
     observed blocks; no join at all.
     """
     parted = by_item(cells)
-    blocks = observed_blocks(cells)
+    blocks = observed_blocks(cells) if blocks is None else blocks
     pairs = parted.groupBy(*PAIR).agg(
         F.min("date_block_num").alias("_first"),
         F.map_from_entries(
@@ -92,15 +97,17 @@ def full_grid(cells: DataFrame) -> DataFrame:
     """Every observed block x every shop x every item found among the cells.
 
     Quantity is the cell's, or 0 where there is no cell; price is the
-    cell's mean, or null.  Only the keys are exploded; the cells are joined to
-    them, so the time grows with the rows of the grid, and the shuffle of the
-    keys spreads those rows over all tasks.
+    cell's mean, or null.  Keys without values and cells are dealt by item
+    together and then combined, which leaves the grid partitioned by item.
     """
-    keys = (
-        cells.select("item_id").distinct()
-        .select("item_id", F.explode(observed_blocks(cells)).alias("date_block_num"))
-        .select("date_block_num", F.explode(observed_shops(cells)).alias("shop_id"), "item_id")
+    items = cells.select("item_id").distinct()
+    keys = items.select(F.explode(observed_blocks(cells)).alias("date_block_num"), "item_id").select(
+        "date_block_num", F.explode(observed_shops(cells)).alias("shop_id"), "item_id"
+    )
+    none = F.lit(None).cast("double")
+    both = keys.select(*CELL_KEY, none.alias("item_cnt_month"), none.alias("item_price")).union(
+        cells.select(*CELL_KEY, "item_cnt_month", "item_price")
     )
-    return keys.join(cells.select(*CELL_KEY, "item_cnt_month", "item_price"), list(CELL_KEY), "left").select(
-        *CELL_KEY, F.coalesce("item_cnt_month", F.lit(0.0)).alias("item_cnt_month"), "item_price"
+    return by_item(both).groupBy(*CELL_KEY).agg(
+        F.coalesce(F.max("item_cnt_month"), F.lit(0.0)).alias("item_cnt_month"), F.max("item_price").alias("item_price")
     )
