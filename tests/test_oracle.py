@@ -22,7 +22,7 @@ CASES = [
 ] + [
     (features, n)
     for n in ("monthly_sales", "known_pairs", "cumulative_grid", "build_features", "build_features_winsorized",
-              "shop_name_parts", "normalize_catalog_names", "narrow_panel_report")
+              "shop_name_parts", "normalize_catalog_names", "narrow_panel_report", "selling_spells")
 ] + [
     (dense, n)
     for n in ("full_grid", "item_price_fill", "dense_rolling_medians", "dense_lag_medians", "item_price_direction",
@@ -30,7 +30,7 @@ CASES = [
 ] + [
     (quality, n)
     for n in ("null_counts", "rows_with_nulls", "duplicate_rows", "sale_date_range", "rows_at_max_price",
-              "price_box_stats", "quality_profile", "merge_duplicates", "export_check_verdicts")
+              "price_box_stats", "quality_profile", "find_duplicate_shops", "merge_duplicates", "export_check_verdicts")
 ] + [
     (run, n) for n in ("sales_failure_cases", "sales_failure_cases_legacy", "feature_failure_cases", "run_sales_features")
 ]

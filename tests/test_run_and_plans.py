@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillpanel.operators.contracts import Check, Contract, ContractError, check_verdicts, failure_cases, validate
 from tillpanel.plans import analytics, cleaning, dense, features
 from tillpanel.plans.run import cast_to_types, contract_of, output_types, run_sales_features_frame
+from tillpanel.sources.files import parquet_sink
 
 
 def test_missing_table_fails_before_any_work(spark, scratch):
@@ -32,6 +33,21 @@ def test_run_writes_the_typed_panel(spark, small_dir, scratch):
     assert os.path.exists(out)
 
 
+def test_output_is_replaced_only_by_a_complete_panel_that_passes(spark, small_dir, scratch):
+    out = f"{scratch}/out"
+    # An output of an earlier run, made up for the test.
+    spark.range(3).write.parquet(out)
+    with pytest.raises(ContractError, match="features: [0-9]+ failure cases"):
+        run_sales_features_frame(spark, small_dir, out, types={"item_price": "tinyint"})
+    assert spark.read.parquet(out).count() == 3
+    with pytest.raises(Exception, match="lost executor"):
+        parquet_sink(spark.range(9).select(F.raise_error(F.lit("lost executor")).alias("id")), out)
+    assert spark.read.parquet(out).count() == 3
+    written = run_sales_features_frame(spark, small_dir, out)
+    assert "item_id" in written.columns and written.count() > 3
+    assert [spark.read.parquet(f"{scratch}/{f}").count() for f in os.listdir(scratch) if ".replaced-" in f] == [3]
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -52,6 +68,13 @@ def test_panel_windows_reuse_the_item_partitioning(spark, small_dir):
     assert "Exchange" not in windows and "Exchange hashpartitioning(item_id" in plan
 
 
+@pytest.mark.parametrize("job", [dense.dense_lag_medians, dense.dense_rolling_medians, dense.item_price_direction_job])
+def test_dense_grid_is_dealt_by_item_once(spark, small_dir, job):
+    plan = _plan(job(spark, small_dir))
+    assert "Exchange" not in plan[plan.index("Window [") : plan.index("Union")].split("Exchange hashpartitioning(item_id")[0]
+    assert plan[: plan.index("Union")].count("Exchange") == 1
+
+
 def test_scans_read_only_the_needed_columns(spark, small_dir):
     plan = _plan(analytics.block_totals(spark, small_dir))
     assert "ReadSchema: struct<date_block_num:bigint,item_cnt_day:double>" in plan

@@ -3,7 +3,7 @@
 Dates:
     parse_day_first  - day-first text such as ``2.1.2013`` or ``02.01.2013`` to DATE
     strict_day_first - the same, failing the job on any text that does not parse
-    month_start, year_of
+    month_start
 Names:
     name_token       - the i-th run of non-white-space characters, with a default
     normalize_name   - Unicode lower-case, surrounding white space removed
@@ -20,7 +20,7 @@ from tillpanel.functions.calendar import (
     month_of_block,
     season,
 )
-from tillpanel.functions.dates import month_start, parse_day_first, strict_day_first, year_of
+from tillpanel.functions.dates import month_start, parse_day_first, strict_day_first
 from tillpanel.functions.names import name_token, normalize_name
 from tillpanel.functions.shops import SHOP_MERGES, merge_shop_ids
 
@@ -37,5 +37,4 @@ __all__ = [
     "parse_day_first",
     "season",
     "strict_day_first",
-    "year_of",
 ]

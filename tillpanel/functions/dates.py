@@ -37,7 +37,3 @@ def strict_day_first(c: Column | str, formats: tuple[str, ...] = DAY_FIRST_FORMA
 def month_start(d: Column | str) -> Column:
     """First day of the calendar month."""
     return F.trunc(_col(d), "month")
-
-
-def year_of(d: Column | str) -> Column:
-    return F.year(_col(d))

@@ -91,14 +91,14 @@ def group_mean_std(df: DataFrame, key: str, value: str, names=("mean", "std")) -
     )
 
 
-def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
+def linear_fit(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """Least-squares line of ``y`` on ``x`` over rows where both are present.
 
-    One row: slope, intercept and n.  Slope and intercept are null when
+    One row, or one for each group of ``by``: slope, intercept and n.  Slope and intercept are null when
     n < 2 or every x is equal.
     """
     both = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    stats = both.agg(
+    stats = both.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.covar_pop(y, x).alias("_cov"),
         F.var_pop(x).alias("_var"),
@@ -107,6 +107,7 @@ def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
     )
     slope = F.when((F.col("n") >= 2) & (F.col("_var") > 0), F.col("_cov") / F.col("_var"))
     return stats.select(
+        *by,
         slope.alias("slope"),
         (F.col("_my") - slope * F.col("_mx")).alias("intercept"),
         F.col("n").cast("bigint").alias("n"),

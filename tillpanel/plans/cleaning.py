@@ -25,8 +25,8 @@ from tillpanel.operators.cleaning import (
     winsorize,
 )
 from tillpanel.operators.profiling import merge_duplicates
-from tillpanel.sources.files import checkpoint_table
-from tillpanel.sources.tables import RetailTables
+from tillpanel.sources.files import checkpoint_table, csv_scan, csv_sink
+from tillpanel.sources.tables import SALES_COLUMNS, TABLE_COLUMNS, RetailTables
 
 log = logging.getLogger(__name__)
 
@@ -180,6 +180,25 @@ def quality_clean(spark: SparkSession, source: str) -> DataFrame:
     return quality_clean_frame(t.sales(), t.items(), t.categories(), t.shops())
 
 
+def clean_csv_export(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Clean an export that comes as CSV files and save it, with its names, as CSV in ``output``.
+
+    ``folder`` holds ``sales_train.csv``, ``item_catalog.csv``,
+    ``item_categories.csv`` and ``shops.csv``, each a file or a folder of
+    files.  All four are looked for before any work starts.  Names are taken
+    as they stand and are null where an id isn't listed.
+    """
+    sales = csv_scan(spark, f"{folder}/sales_train.csv", SALES_COLUMNS | dict.fromkeys(("date_block_num", "shop_id", "item_id"), "string"))
+    items, categories, shops = (
+        csv_scan(spark, f"{folder}/{name}.csv", TABLE_COLUMNS[name], line_breaks=True) for name in ("item_catalog", "item_categories", "shops")
+    )
+    named = clean_sales_frame(sales).join(items, "item_id", "left").join(categories, "item_category_id", "left").join(shops, "shop_id", "left")
+    columns = (*CLEAN_COLUMNS, "item_name", "item_category_id", "item_category_name", "shop_name")
+    clean = checkpoint_table(named.select(*columns), "clean-csv-export")
+    csv_sink(clean, output)
+    return clean
+
+
 # Reference SQL (DuckDB, tables as views under their names) --------------------
 
 MERGED_SHOP_SQL = "CASE shop_id WHEN 0 THEN 57 WHEN 1 THEN 58 WHEN 10 THEN 11 WHEN 39 THEN 40 ELSE shop_id END"

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpanel.functions.calendar import SEASONS_EN, cyclical_month, month_of_block, season
 from tillpanel.functions.names import name_token, normalize_name
 from tillpanel.operators import grid as G
 from tillpanel.operators.cleaning import fill_nulls, narrowest_types, winsorize
+from tillpanel.operators.spells import spells
 from tillpanel.operators.windows import (
     add_lags,
     add_trailing_medians,
@@ -130,8 +131,14 @@ def build_features_frame(
     ``stage`` saves the monthly cells once (see ``staged_cells``).
     """
     daily = winsorize(clean, ("item_cnt_day", "item_price")) if clip_daily else clean
-    cells = staged_cells(daily, stage)
-    panel = panel_features(G.cumulative_grid(cells))
+    return panel_frame(staged_cells(daily, stage), items, categories, shops)
+
+
+def panel_frame(
+    cells: DataFrame, items: DataFrame, categories: DataFrame, shops: DataFrame, blocks: Column | None = None
+) -> DataFrame:
+    """The panel of monthly cells, over ``blocks`` or else all months found among the cells."""
+    panel = panel_features(G.cumulative_grid(cells, blocks))
     names = normalize_catalog_names_frame(items, categories)
     shop_parts = shop_name_parts_frame(shops)
     out = panel.join(names, "item_id", "left").join(shop_parts, "shop_id", "left")
@@ -194,6 +201,14 @@ def normalize_catalog_names(spark: SparkSession, source: str) -> DataFrame:
     return normalize_catalog_names_frame(t.items(), t.categories())
 
 
+def selling_spells(spark: SparkSession, source: str) -> DataFrame:
+    """The unbroken runs of months in which each pair sold, with their units and the months until the next one."""
+    cells = monthly_sales(spark, source).where("item_cnt_month > 0")
+    found = spells(cells, G.PAIR, "date_block_num", F.sum("item_cnt_month"))
+    names = {"first": "first_block", "last": "last_block", "total": "units", "gap": "blocks_until_next"}
+    return found.select(*G.PAIR, *[F.col(c).alias(n) for c, n in names.items()])
+
+
 # Reference SQL (DuckDB, tables as views under their names) --------------------
 
 # Unicode white space, for DuckDB's regular expressions.
@@ -341,3 +356,14 @@ def item_price_stats(spark: SparkSession, source: str) -> DataFrame:
     return cumulative_grid(spark, source).groupBy("item_id").agg(
         low.alias("item_min_price"), high.alias("item_max_price"), (high - low).alias("price_range")
     )
+
+
+SELLING_SPELLS_SQL = f"""
+WITH c AS (
+  SELECT *, date_block_num - row_number() OVER (PARTITION BY shop_id, item_id ORDER BY date_block_num) AS run
+  FROM ({MONTHLY_SALES_SQL}) ms WHERE item_cnt_month > 0),
+s AS (
+  SELECT shop_id, item_id, min(date_block_num) AS first_block, max(date_block_num) AS last_block, sum(item_cnt_month) AS units
+  FROM c GROUP BY shop_id, item_id, run)
+SELECT *, lead(first_block) OVER (PARTITION BY shop_id, item_id ORDER BY first_block) - last_block - 1 AS blocks_until_next FROM s
+"""

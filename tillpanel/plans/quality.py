@@ -9,6 +9,7 @@ from tillpanel.functions.dates import parse_day_first, strict_day_first
 from tillpanel.functions.shops import SHOP_MERGES
 from tillpanel.operators import profiling as Q
 from tillpanel.operators.contracts import bound_checks, check_verdicts, sales_contract_legacy
+from tillpanel.operators.similarity import similar_names
 from tillpanel.sources.tables import RetailTables
 
 EXPORT_COLUMNS = ("date", "date_block_num", "shop_id", "item_id", "item_price", "item_cnt_day")
@@ -111,6 +112,25 @@ def quality_profile(spark: SparkSession, source: str) -> DataFrame:
     return quality_profile_frame(RetailTables(spark, source).sales())
 
 
+def find_duplicate_shops(spark: SparkSession, source: str, least: float = 0.65) -> DataFrame:
+    """Pairs of shop ids with similar names, which may be one shop, and the months in which both have lines.
+
+    Two ids of one shop seldom sell in the same months, other than two shops
+    with similar names.
+    """
+    t = RetailTables(spark, source)
+    shops = t.shops()
+    blocks = t.sales().groupBy("shop_id").agg(F.collect_set("date_block_num").alias("blocks"))  # no more than the months of the export
+    about = shops.join(blocks, "shop_id", "left").select(
+        "shop_id", "shop_name", F.coalesce("blocks", F.array().cast("array<bigint>")).alias("blocks")
+    )
+    pairs = similar_names(shops, "shop_id", "shop_name", least)
+    pairs = pairs.withColumnsRenamed({"id": "shop_id", "other_id": "other_shop_id"}).join(about, "shop_id")
+    pairs = pairs.join(about.toDF("other_shop_id", "other_shop_name", "other_blocks"), "other_shop_id")
+    common = F.size(F.array_intersect("blocks", "other_blocks")).cast("bigint").alias("common_blocks")
+    return pairs.select("shop_id", "other_shop_id", "shop_name", "other_shop_name", "similarity", common)
+
+
 # Reference SQL (DuckDB, tables as views under their names) --------------------
 
 NULL_COUNTS_SQL = "\nUNION ALL\n".join(
@@ -195,3 +215,21 @@ UNPIVOT (value FOR metric IN (lines, null_item_price, null_item_cnt_day, surplus
          negative_price, returns, outside_years, merged_shop_lines, late_lines, price_above_400000,
          quantity_above_3000, distinct_line_no))
 """
+
+FIND_DUPLICATE_SHOPS_SQL = r"""
+WITH n AS (
+  SELECT shop_id, shop_name, trim(regexp_replace(lower(shop_name), '[^\p{L}\p{Nd}]+', ' ', 'g')) AS name FROM shops),
+p AS (
+  SELECT shop_id, shop_name,
+         CASE WHEN name = '' THEN [] ELSE list_distinct([name[i:i + 2] FOR i IN range(1, greatest(length(name) - 1, 2))]) END AS pieces
+  FROM n),
+s AS (
+  SELECT a.shop_id, b.shop_id AS other_shop_id, a.shop_name, b.shop_name AS other_shop_name,
+         len(list_intersect(a.pieces, b.pieces)) AS shared, len(a.pieces) + len(b.pieces) AS total
+  FROM p a JOIN p b ON a.shop_id < b.shop_id),
+m AS (SELECT DISTINCT shop_id, date_block_num FROM sales_train)
+SELECT shop_id, other_shop_id, shop_name, other_shop_name, shared / (total - shared) AS similarity,
+       (SELECT count(*) FROM m x JOIN m y USING (date_block_num)
+        WHERE x.shop_id = s.shop_id AND y.shop_id = s.other_shop_id) AS common_blocks
+FROM s WHERE total > 0 AND shared / (total - shared) >= 0.65
+"""

@@ -7,8 +7,10 @@ from tillpanel.streaming.sales import (
     read_block_totals,
     read_daily_sales,
     read_first_lines,
+    read_silences,
     run_to_end,
     sales_stream,
+    selling_days_query,
 )
 
 __all__ = [
@@ -18,6 +20,8 @@ __all__ = [
     "read_block_totals",
     "read_daily_sales",
     "read_first_lines",
+    "read_silences",
     "run_to_end",
     "sales_stream",
+    "selling_days_query",
 ]

@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillpanel.functions.dates import strict_day_first
+from tillpanel.functions.dates import parse_day_first, strict_day_first
 from tillpanel.functions.shops import SHOP_MERGES, merge_shop_ids
+from tillpanel.operators.cleaning import filter_years
 from tillpanel.sources.tables import SALES_COLUMNS, ddl
 
 DAILY_KEY = ("date", "shop_id", "item_id")
@@ -197,6 +198,35 @@ def read_first_lines(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(STORED_FIRST_LINES).parquet(output).select(*FIRST_LINE_COLUMNS)
 
 
+def selling_days_query(lines: DataFrame, checkpoint: str, output: str, once: bool = True) -> StreamingQuery:
+    """Store the days on which each shop sent lines, as they arrive.
+
+    A batch adds at most one row for each shop and day, so what is stored
+    doesn't grow with the number of lines.
+    """
+    days = merge_shop_ids(lines).select("shop_id", parse_day_first("date").alias("day"))
+    days = filter_years(days, "day")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.distinct().write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    return _start(days, checkpoint, write, once, "append")
+
+
+def read_silences(spark: SparkSession, output: str, least_days: int = 7) -> DataFrame:
+    """Every time a shop sent no line for ``least_days`` days or more, as far as is known now.
+
+    A silence that still lasts has no ``resumed_on`` and is counted up to the
+    latest day of any shop.  Lines that arrive late change, split or remove
+    silences at the next reading.
+    """
+    days = spark.read.schema("shop_id bigint, day date").parquet(output).select("shop_id", "day").distinct()
+    resumed = F.lead("day").over(Window.partitionBy("shop_id").orderBy("day"))
+    silent = F.coalesce(F.date_diff("resumed_on", "day") - 1, F.date_diff(days.agg(F.max("day")).scalar(), "day")).cast("bigint")
+    found = days.withColumn("resumed_on", resumed).select("shop_id", F.col("day").alias("last_day"), "resumed_on", silent.alias("silent_days"))
+    return found.where(F.col("silent_days") >= least_days)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish, surfacing its error."""
     query.awaitTermination()
