@@ -13,6 +13,7 @@ from tillpanel.operators.levels import best_levels, price_levels
 from tillpanel.operators.similarity import name_pieces, similar_names, words_only
 from tillpanel.operators.spells import spells
 from tillpanel.plans.deliveries import line_history
+from tillpanel.plans.dense import feature_gaps
 from tillpanel.plans.prices import QUANTILES, price_summaries, quantiles_of_spans
 from tillpanel.streaming import read_silences, run_to_end, sales_stream, selling_days_query
 
@@ -68,6 +69,13 @@ def test_history_has_one_valid_version_at_any_time(spark):
     ]
 
 
+def test_gaps_of_features_count_missing_values(spark):
+    a = spark.createDataFrame([(1, 1.0, None), (2, 2.0, 5.0), (3, None, None), (9, 0.0, 0.0)], "item_id int, x double, y double")
+    b = spark.createDataFrame([(1, 1.0 + 1e-9, 3.0), (2, 4.0, 5.0), (3, None, None)], "item_id int, x double, y double")
+    assert [tuple(r) for r in feature_gaps(a, b, ["item_id"], ["x", "y"]).collect()] == [("x", 3, 1, 1.0), ("y", 3, 1, 0.0)]
+    assert [tuple(r) for r in feature_gaps(a.limit(0), b, ["item_id"], ["x"]).collect()] == [("x", 0, 0, None)]
+
+
 def test_levels_are_the_best_of_all_choices():
     rng = np.random.default_rng(6)
     for _ in range(150):
