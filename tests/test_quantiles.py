@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tillpanel.operators.profiling import group_quantiles
 from tillpanel.operators.quantiles import exact_quantiles
 
 PROBS = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
@@ -25,3 +26,15 @@ def test_quantiles_of_few_rows(spark):
     df = spark.createDataFrame([(1.0, 7), (2.0, None)], "a double, b int")
     assert exact_quantiles(df, ["a", "b"], [0.25, 0.5], 1) == {"a": [1.25, 1.5], "b": [7.0, 7.0]}
     assert exact_quantiles(df.limit(0), ["a"], [0.5]) == {"a": [None]}
+
+
+def test_quantiles_of_groups_match_numpy(spark):
+    """One group has most of the rows, some have one or two."""
+    rng = np.random.default_rng(1)
+    values = zip(rng.choice([0, 0, 0, 1, 2], 3000), rng.gamma(2, 50, 3000).round(1), rng.integers(1, 5, 3000))
+    rows = [(int(g), float(v), int(w)) for g, v, w in values] + [(7, 1.0, 1), (8, 1.0, 1), (8, 2.0, 2)]
+    found = group_quantiles(spark.createDataFrame(rows, "g int, v double, w long"), ["g"], "v", "w", (0.1, 0.5, 0.95)).collect()
+    assert len(found) == 5
+    for g, quantiles in found:
+        own = [r for r in rows if r[0] == g]
+        np.testing.assert_allclose(quantiles, np.quantile(np.repeat([r[1] for r in own], [r[2] for r in own]), [0.1, 0.5, 0.95]))
