@@ -9,7 +9,7 @@ CASES = [
     (analytics, n)
     for n in (
         "block_totals", "category_totals_above", "monthly_totals", "item_totals", "shop_name_totals",
-        "price_volume", "price_volume_p95", "price_volume_corr", "shop_quantity_mean_std",
+        "price_volume", "price_volume_by_shop", "price_volume_p95", "price_volume_corr", "shop_quantity_mean_std",
         "category_shop_pivot", "seasonal_profile", "returns_price_fit", "category_shop_presence",
         "shop_cities_and_types", "returns_by_shop", "price_box_stats_by_category", "rows_at_max_returns",
         "top_categories_by_price", "top_items", "best_and_worst_items", "best_and_worst_shops",
@@ -22,7 +22,8 @@ CASES = [
 ] + [
     (features, n)
     for n in ("monthly_sales", "known_pairs", "cumulative_grid", "build_features", "build_features_winsorized",
-              "shop_name_parts", "normalize_catalog_names", "narrow_panel_report", "selling_spells")
+              "shop_name_parts", "normalize_catalog_names", "narrow_panel_report", "selling_spells",
+              "item_price_stats")
 ] + [
     (dense, n)
     for n in ("full_grid", "item_price_fill", "dense_rolling_medians", "dense_lag_medians", "item_price_direction",

@@ -413,6 +413,8 @@ SELECT date_block_num, item_id, avg(item_price) AS avg_price,
 FROM sales_train GROUP BY date_block_num, item_id
 """
 
+PRICE_VOLUME_BY_SHOP_SQL = PRICE_VOLUME_SQL.replace("item_id", "shop_id")
+
 PRICE_VOLUME_P95_SQL = f"""
 WITH pv AS ({PRICE_VOLUME_SQL})
 SELECT quantile_cont(avg_price, 0.95) AS p95_avg_price, quantile_cont(total_units, 0.95) AS p95_total_units FROM pv

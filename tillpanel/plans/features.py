@@ -367,3 +367,8 @@ s AS (
   FROM c GROUP BY shop_id, item_id, run)
 SELECT *, lead(first_block) OVER (PARTITION BY shop_id, item_id ORDER BY first_block) - last_block - 1 AS blocks_until_next FROM s
 """
+
+ITEM_PRICE_STATS_SQL = f"""
+SELECT item_id, min(item_price) AS item_min_price, max(item_price) AS item_max_price, max(item_price) - min(item_price) AS price_range
+FROM ({CUMULATIVE_GRID_SQL}) g GROUP BY item_id
+"""
