@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tillpanel.llm.text import WITH_PUNCTUATION, blocks, ngram_hashes, read_documents, word_hashes
 from tillpanel.sources.files import checkpoint_table
@@ -136,7 +137,7 @@ def with_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     rows = docs.select(row, "text")
-    return rows.mapInArrow(_scores(weights), f"row {rows.schema['row'].dataType.simpleString()}, score double")
+    return rows.mapInArrow(_scores(weights), StructType([StructField("row", rows.schema["row"].dataType), StructField("score", DoubleType())]))
 
 
 def held_out(parts: int, part: int):
