@@ -10,7 +10,9 @@
    for each bucket, which joins large groups of copies without forming their
    pairs.  A last pass then compares what still lies in different components
    of a bucket, by signatures of eight times the length, so no link between
-   components is lost.
+   components is lost.  Buckets that are still large hold documents that share
+   a passage; their members meet only where they share one of their rarest
+   shingles, as any two that are similar enough must.
 4. Pairs that pass the check of their signatures are confirmed by the exact
    sizes of intersection and union of their sets.
 5. Components are found by alternating large and small stars.
@@ -38,6 +40,8 @@ FINE = 8 * MINIMA
 #: More of them than this differ with a probability of about 1e-7.
 COARSE_LIMIT, FINE_LIMIT = 48, 257
 LOW_BITS = 0x5555555555555555
+#: Members of a bucket with more nodes than this are paired by their rarest shingles instead.
+LARGE = 64
 
 _random = np.random.default_rng(20210)
 _FACTORS = _random.integers(0, 1 << 32, FINE, np.uint32) | np.uint32(1)
@@ -167,6 +171,35 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
     return members.join(several.select("key"), "key", "left_semi")
 
 
+def _similar_in_size(percent: int) -> Column:
+    return 100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")
+
+
+def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (u, v) of nodes in different components, among them all whose sets are similar enough.
+
+    ``sets`` has (node, component, size, shingles).  In any order common to all
+    sets, two of a similarity of at least ``percent`` share one of the first
+    size - ceil(size * percent / 100) + 1 shingles of each.  With the rarest
+    shingles first, sets that only share a passage many others hold don't meet.
+    Members of one component are never paired.
+    """
+    each = sets.select("node", "component", "size", F.explode("shingles").alias("key"))
+    shared = each.groupBy("key").agg(F.count("*").alias("n"), (F.min("component") < F.max("component")).alias("apart"))
+    known = each.join(shared.where("n > 1"), "key").groupBy("node", "component", "size")
+    known = known.agg(F.sort_array(F.collect_list(F.struct("n", "key", "apart"))).alias("shared"))
+    alone = F.col("size") - F.size("shared")
+    first = F.expr(f"size - (size * {percent}L + 99) div 100 + 1").cast("int") - alone
+    rare = known.select("node", "component", "size", F.explode(F.slice("shared", 1, F.greatest(first, F.lit(0)))).alias("x"))
+    rare = checkpoint_table(rare.where("x.apart").select("node", "component", "size", "x.key"), "rare-shingles")
+    groups = rare.select("key", "component").distinct()
+    met = groups.alias("a").join(groups.alias("b"), "key").where("a.component < b.component")
+    met = met.select("key", F.col("a.component").alias("component"), F.col("b.component").alias("other"))
+    left = met.join(rare, ["key", "component"]).select("key", F.col("other").alias("component"), F.struct("node", "size").alias("a"))
+    pairs = left.join(rare.select("key", "component", F.struct("node", "size").alias("b")), ["key", "component"])
+    return pairs.where(_similar_in_size(percent)).select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75, hub_rounds: int = 2) -> DataFrame:
     """One row per row of ``docs`` with the near-duplicate component it is in.
 
@@ -198,15 +231,22 @@ def near_duplicates(docs: DataFrame, percent: int = 75, hub_rounds: int = 2) ->
         found = checkpoint_table(_confirmed(near, sets, percent), "links")
         links = found if links is None else links.union(found)
         members = checkpoint_table(_mixed_buckets(_components_of(members, links)), "buckets")
-    rest = checkpoint_table(members.select("key", "node", "component").join(sets.drop("shingles"), "node"), "buckets")
-    alike = 100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")
+    sizes = members.groupBy("key").agg(F.count("*").alias("nodes"))
+    members = checkpoint_table(members.join(sizes, "key").select("key", "node", "component", "nodes"), "buckets")
+    rest = checkpoint_table(members.where(F.col("nodes") <= LARGE).join(sets.drop("shingles"), "node"), "buckets")
     once = F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.key")
     near = (
         rest.alias("a").join(rest.alias("b"), F.col("a.key") == F.col("b.key"))
-        .where((F.col("a.component") < F.col("b.component")) & alike)
+        .where((F.col("a.component") < F.col("b.component")) & _similar_in_size(percent))
         .where(_agreeing("fine") & once & _closely_agreeing())
         .select(F.col("a.node").alias("u"), F.col("b.node").alias("v"))
     )
+    crowded = members.where(F.col("nodes") > LARGE).select("node", "component").distinct()
+    met = pairs_by_rare_shingles(crowded.join(sets.select("node", "size", "shingles"), "node"), percent)
+    signed = sets.select("node", "fine")
+    met = met.join(signed.select(F.col("node").alias("u"), F.struct("fine").alias("a")), "u")
+    met = met.join(signed.select(F.col("node").alias("v"), F.struct("fine").alias("b")), "v")
+    near = near.union(met.where(_agreeing("fine") & _closely_agreeing()).select("u", "v")).distinct()
     last = checkpoint_table(_confirmed(near, sets, percent), "links")
     links = last if links is None else links.union(last)
     components = connected_components(links)
