@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillpanel.llm.components import connected_components
@@ -42,6 +42,8 @@ COARSE_LIMIT, FINE_LIMIT = 48, 257
 LOW_BITS = 0x5555555555555555
 #: Members of a bucket with more nodes than this are paired by their rarest shingles instead.
 LARGE = 64
+#: A pair is left out where one of so many earlier rare shingles has already brought it together.
+EARLIER = 16
 
 _random = np.random.default_rng(20210)
 _FACTORS = _random.integers(0, 1 << 32, FINE, np.uint32) | np.uint32(1)
@@ -178,26 +180,34 @@ def _similar_in_size(percent: int) -> Column:
 def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (u, v) of nodes in different components, among them all whose sets are similar enough.
 
-    ``sets`` has (node, component, size, shingles).  In any order common to all
-    sets, two of a similarity of at least ``percent`` share one of the first
-    size - ceil(size * percent / 100) + 1 shingles of each.  With the rarest
-    shingles first, sets that only share a passage many others hold don't meet.
-    Members of one component are never paired.
+    ``sets`` has (node, component, size, shingles, fine).  In any order common
+    to all sets, two of a similarity of at least ``percent`` share one of the
+    first size - ceil(size * percent / 100) + 1 shingles of each.  With the
+    rarest shingles first, sets that only share a passage many others hold
+    don't meet.  Where sets do meet, the largest component is never compared
+    with itself, and signatures are compared within the join.
     """
     each = sets.select("node", "component", "size", F.explode("shingles").alias("key"))
     shared = each.groupBy("key").agg(F.count("*").alias("n"), (F.min("component") < F.max("component")).alias("apart"))
-    known = each.join(shared.where("n > 1"), "key").groupBy("node", "component", "size")
-    known = known.agg(F.sort_array(F.collect_list(F.struct("n", "key", "apart"))).alias("shared"))
-    alone = F.col("size") - F.size("shared")
-    first = F.expr(f"size - (size * {percent}L + 99) div 100 + 1").cast("int") - alone
-    rare = known.select("node", "component", "size", F.explode(F.slice("shared", 1, F.greatest(first, F.lit(0)))).alias("x"))
-    rare = checkpoint_table(rare.where("x.apart").select("node", "component", "size", "x.key"), "rare-shingles")
-    groups = rare.select("key", "component").distinct()
-    met = groups.alias("a").join(groups.alias("b"), "key").where("a.component < b.component")
-    met = met.select("key", F.col("a.component").alias("component"), F.col("b.component").alias("other"))
-    left = met.join(rare, ["key", "component"]).select("key", F.col("other").alias("component"), F.struct("node", "size").alias("a"))
-    pairs = left.join(rare.select("key", "component", F.struct("node", "size").alias("b")), ["key", "component"])
-    return pairs.where(_similar_in_size(percent)).select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
+    order = Window.partitionBy("node").orderBy("n", "key")
+    known = each.join(shared.where("n > 1"), "key").select(
+        "*", F.row_number().over(order).alias("rank"), F.count("*").over(Window.partitionBy("node")).alias("known")
+    )
+    first = F.expr(f"size - (size * {percent}L + 99) div 100 + 1")
+    rare = known.where((F.col("rank") + F.col("size") - F.col("known") <= first) & F.col("apart"))
+    rare = rare.select("node", "component", "size", "key", F.collect_list("key").over(order.rowsBetween(-EARLIER, -1)).alias("earlier"))
+    rare = checkpoint_table(rare, "rare-shingles")
+    groups = rare.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+    largest = groups.agg(F.max(F.struct("n", "component")).alias("x")).select("key", F.col("x.component").alias("largest"))
+    rare = checkpoint_table(rare.join(largest, "key").join(sets.select("node", "fine"), "node"), "rare-shingles")
+    others = rare.where("component <> largest")
+    once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.component") < F.col("b.component"))
+    near = (
+        others.alias("a").join(rare.alias("b"), F.col("a.key") == F.col("b.key"))
+        .where((F.col("a.component") != F.col("b.component")) & once & _similar_in_size(percent))
+        .where(_agreeing("fine") & ~F.arrays_overlap("a.earlier", "b.earlier") & _closely_agreeing())
+    )
+    return near.select(F.least("a.node", "b.node").alias("u"), F.greatest("a.node", "b.node").alias("v")).distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, hub_rounds: int = 2) -> DataFrame:
@@ -242,11 +252,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, hub_rounds: int = 2) ->
         .select(F.col("a.node").alias("u"), F.col("b.node").alias("v"))
     )
     crowded = members.where(F.col("nodes") > LARGE).select("node", "component").distinct()
-    met = pairs_by_rare_shingles(crowded.join(sets.select("node", "size", "shingles"), "node"), percent)
-    signed = sets.select("node", "fine")
-    met = met.join(signed.select(F.col("node").alias("u"), F.struct("fine").alias("a")), "u")
-    met = met.join(signed.select(F.col("node").alias("v"), F.struct("fine").alias("b")), "v")
-    near = near.union(met.where(_agreeing("fine") & _closely_agreeing()).select("u", "v")).distinct()
+    near = near.union(pairs_by_rare_shingles(crowded.join(sets.drop("bands"), "node"), percent)).distinct()
     last = checkpoint_table(_confirmed(near, sets, percent), "links")
     links = last if links is None else links.union(last)
     components = connected_components(links)
