@@ -2,20 +2,22 @@
 
 Texts and templates are normalised to words of letters in lower case; numbers
 and punctuation are dropped, so a notice matches in any version and layout.
-For each template the densest window of its own length is compared with it:
-twice the number of shared bigrams over the sum of both sizes.  A text whose
+The version is read from the text afterwards, next to the notice.  Windows of
+up to a template's length are compared with it: twice the number of shared
+bigrams over the sum of both lengths, repeated ones counted.  A text whose
 words share too few bigrams with a template to reach the threshold in a
 window of any size isn't compared with it.
 
-Templates are whole licences, the headers that files carry and the lines that
-name a licence.  A line must also hold the last two words of its template, so
-that "licensed under the" alone names none.  Where several templates match one
-place, the one wins that shares the most bigrams, less those that only the
-text or only the template has.
+Templates are whole licences, the headers that files carry, the lines that
+name a licence and titles.  A line must also hold the last two words of its
+template, so that "licensed under the" alone names none, and a title must stand
+on a line of its own.  Where windows overlap, the one wins that shares the most
+bigrams, less those that only the text or only the template has.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from importlib.resources import files
 
@@ -58,8 +60,8 @@ _CC = {
 
 #: Public licence notices by their short names: the lines that projects use, file headers and longer passages.
 TEMPLATES = {
-    "Apache-2.0 line": "Licensed under the Apache License, Version 2.0.",
-    "Apache-2.0 header": (
+    "Apache line": "Licensed under the Apache License, Version 2.0.",
+    "Apache header": (
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
     ),
@@ -88,11 +90,11 @@ TEMPLATES = {
     "CC BY line": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "LGPL header": _GNU_HEADERS.format("Lesser General Public License"),
     "AGPL header": _GNU_HEADERS.format("Affero General Public License"),
-    "MPL-2.0 header": (
+    "MPL header": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
     ),
-    "Boost-1.0 header": (
+    "Boost header": (
         "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at "
         "https://www.boost.org/LICENSE_1_0.txt)"
     ),
@@ -102,6 +104,15 @@ TEMPLATES = {
         "To the extent possible under law, the author has dedicated all copyright and related and neighboring rights to this "
         "software to the public domain worldwide. This software is distributed without any warranty."
     ),
+    "EPL header": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0 which "
+        "accompanies this distribution"
+    ),
+    "Zlib": (
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for "
+        "any damages arising from the use of this software. Permission is granted to anyone to use this software for any purpose, "
+        "including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:"
+    ),
     "GPL-3": "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
     "AGPL-3": (
         "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, specifically "
@@ -128,23 +139,41 @@ TEMPLATES = {
 
 #: What licences are called in lines such as "Licensed under the ...".
 NAMES = {
-    "Apache-2.0 line": ("the Apache License", "the Apache Software License", "Apache"),
+    "Apache line": ("the Apache License", "the Apache Software License", "Apache"),
     "MIT line": ("the MIT License", "the MIT", "MIT"),
     "ISC line": ("the ISC License", "ISC"),
     "BSD line": ("the BSD License", "the BSD 3-Clause License", "the New BSD License", "the Modified BSD License", "the Simplified BSD License", "BSD"),
-    "GPL line": ("the GNU General Public License", "the GNU GPL", "the GPL", "GPL"),
-    "LGPL line": ("the GNU Lesser General Public License", "the GNU Library General Public License", "the GNU LGPL", "the LGPL", "LGPL"),
-    "AGPL line": ("the GNU Affero General Public License", "the GNU AGPL", "the AGPL", "AGPL"),
+    "GPL line": ("the GNU General Public License", "the GNU GPL", "the GPL", "GPL", "the GPLv", "GPLv"),
+    "LGPL line": ("the GNU Lesser General Public License", "the GNU Library General Public License", "the GNU LGPL", "the LGPL", "LGPL", "the LGPLv", "LGPLv"),
+    "AGPL line": ("the GNU Affero General Public License", "the GNU AGPL", "the AGPL", "AGPL", "the AGPLv", "AGPLv"),
     "MPL line": ("the Mozilla Public License", "the MPL", "MPL"),
     "Boost line": ("the Boost Software License", "the Boost License"),
     "Unlicense line": ("the Unlicense", "Unlicense"),
+    "EPL line": ("the Eclipse Public License", "the EPL", "EPL"),
+    "Zlib line": ("the zlib License", "the zlib/libpng License", "zlib"),
+    "Artistic line": ("the Artistic License",),
     "CC0 line": ("CC0", "the CC0 License", "Creative Commons Zero", "the Creative Commons CC0 Universal"),
     **{
         f"{name} line": (name, f"the {name} License", *[f"{a} Creative Commons {title}{b}" for a in ("a", "the") for b in ("", " International License")])
         for name, title in _CC.items()
     },
 }
+#: What licences are called in the tags of source files, without versions.
+TAGS = {
+    **{f"{name} line": name for name in ("Apache", "MIT", "ISC", "GPL", "LGPL", "AGPL", "MPL", "Unlicense", "EPL", "Zlib", "Artistic", "CC0", *_CC)},
+    "BSD line": "BSD-Clause",
+    "Boost line": "BSL",
+}
 LINES = [(label, f"{start} {name}") for label, names in NAMES.items() for name in names for start in ("licensed under", "released under", "terms of")]
+LINES += [(label, f"{start} {tag}") for label, tag in TAGS.items() for start in ("SPDX-License-Identifier:", "License:")]
+LINES += [(label, f"is {tag} licensed") for label, tag in TAGS.items()]
+TITLES = [(label, name.removeprefix("the ")) for label, names in NAMES.items() for name in names if name.endswith("License")]
+
+_NUMBER = rb"(\d{1,2}(?:\.\d+)*(?:-clause)?)(?![\w.]*\d)"
+_STATED = re.compile(rb"v(?:ersion|\.)?\s*" + _NUMBER, re.IGNORECASE)
+_BARE = re.compile(rb"(?<![\w.])" + _NUMBER, re.IGNORECASE)
+_NEXT = re.compile(rb"[\s,(]*v(?:ersion|\.)?\s*" + _NUMBER + rb"|[ ,-]{0,2}" + _NUMBER, re.IGNORECASE)
+_REST_OF_TITLE = re.compile(rb"(?:[^a-z\n]|version|v(?=[\d.]))*(?:\n|$)", re.IGNORECASE)
 
 
 def bigrams(text: str) -> np.ndarray:
@@ -154,29 +183,72 @@ def bigrams(text: str) -> np.ndarray:
     return ngram_hashes(words, first, 2)[0]
 
 
-def best_window(found: np.ndarray, template: np.ndarray, size: int) -> tuple[int, float, int, int]:
-    """(lead, Dice coefficient, first bigram, number of bigrams) of the window of up to ``size`` bigrams most like ``template``.
+def windows(found: np.ndarray, template: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(begin, end, shared bigrams) of the windows of ``found`` to compare with ``template``.
 
-    The lead is the number of shared bigrams less those that only one side has.
+    One begins at each bigram that the template has, and ends with the last such
+    bigram within the template's length.  A bigram is shared as often as both
+    sides have it.
     """
-    shared = np.isin(found, template)
-    size = min(size, len(found))
-    sums = np.concatenate([[0], np.cumsum(shared)])
-    begin = int(np.argmax(sums[size:] - sums[:-size]))
-    own = np.flatnonzero(shared[begin : begin + size])
-    begin, end = begin + int(own[0]), begin + int(own[-1]) + 1
-    window = np.unique(found[begin:end])
-    both, sizes = len(np.intersect1d(window, template)), len(window) + len(template)
-    return 3 * both - sizes, 2 * both / sizes, begin, end - begin
-
-
-def _scan(templates: list[tuple[str, np.ndarray, bool]], least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    kinds, counts = np.unique(template, return_counts=True)
+    kind = np.minimum(np.searchsorted(kinds, found), len(kinds) - 1)
+    at = np.flatnonzero(kinds[kind] == found)
+    order = np.argsort(kind[at], kind="stable")
+    ranked = kind[at][order]
+    back = np.arange(len(at)) - counts[ranked]
+    before = np.empty(len(at), np.int64)
+    before[order] = np.where(back >= np.searchsorted(ranked, ranked), order[np.maximum(back, 0)], -1)
+    first = np.maximum(before + 1, np.searchsorted(at, at - len(template) + 1))
+    shared = np.cumsum(np.bincount(first, minlength=len(at)) - np.append(0, np.ones(len(at), np.int64))[: len(at)])
+    return at, at[np.searchsorted(at, at + len(template)) - 1] + 1, shared
+
+
+def _version(text: bytes, begin: int, end: int, short: bool) -> str | None:
+    """The version that a notice states, within it or right after it."""
+    inside = text[begin:end]
+    found = _STATED.search(inside) or (short and _BARE.search(inside)) or _NEXT.match(text, end)
+    return next(x for x in found.groups() if x).decode() if found else None
+
+
+def _notices(data: bytes, own: np.ndarray, near: list[tuple[str, np.ndarray, str]], least: float) -> Iterator[tuple]:
+    """(name, version, dice, first word, number of words) of the notices in one text."""
+    found = []
+    for k, (_, template, form) in enumerate(near):
+        begin, end, shared = windows(own, template)
+        sizes = end - begin + len(template)
+        good = 2 * shared >= least * sizes
+        if form != "text":
+            last = np.flatnonzero(own == template[-1])
+            good &= np.searchsorted(last, begin) < np.searchsorted(last, end)
+        found.append(np.stack([sizes - 3 * shared, -2 * shared / sizes, begin, end, np.full(len(begin), k)])[:, good])
+    ranked = np.concatenate(found, axis=1)
+    if not ranked.size:
+        return
+    letters = np.concatenate([[0], LETTERS[np.frombuffer(data, np.uint8)], [0]])
+    edges = np.flatnonzero(letters[1:] != letters[:-1])
+    taken = np.zeros(len(own), bool)
+    for _, dice, begin, end, k in ranked[:, np.lexsort(ranked[2::-1])].T.tolist():
+        begin, end = int(begin), int(end)
+        if taken[begin:end].any():
+            continue
+        name, _, form = near[int(k)]
+        start, stop = int(edges[2 * begin]), int(edges[2 * end + 1])
+        if form == "title":
+            line = data[data.rfind(b"\n", 0, start) + 1 : start]
+            if LETTERS[np.frombuffer(line, np.uint8)].any() or not _REST_OF_TITLE.match(data, stop):
+                continue
+        taken[begin:end] = True
+        yield name, _version(data, start, stop, form != "text"), -dice, begin, end - begin + 1
+
+
+def _scan(templates: list[tuple[str, np.ndarray, str]], least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     different = [np.unique(found) for _, found, _ in templates]
     known = np.unique(np.concatenate([np.zeros(0, np.uint64), *different]))
     member = np.zeros((len(known), len(templates)), bool)
     for k, found in enumerate(different):
         member[np.searchsorted(known, found), k] = True
-    needed = np.array([len(found) * least / (2 - least) for found in different])
+    copies = np.array([len(found) - len(own) for (_, found, _), own in zip(templates, different, strict=True)])
+    needed = np.array([len(found) * least / (2 - least) for _, found, _ in templates]) - copies
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,45 +262,37 @@ def _scan(templates: list[tuple[str, np.ndarray, bool]], least: float) -> Callab
                 ids, start = np.unique(text, return_index=True)
                 for i, own in zip(ids.tolist(), np.split(hits, start[1:]), strict=False):
                     shared = np.count_nonzero(member[np.unique(place[own])], axis=0)
-                    found, own = [], pairs[at[i] : at[i + 1]]
-                    for k in np.flatnonzero(shared >= needed).tolist():
-                        name, whole, is_line = templates[k]
-                        window = best_window(own, different[k], len(whole))
-                        if not is_line or whole[-1] in own[window[2] : window[2] + window[3]]:
-                            found.append((*window, name))
-                    taken: list[tuple[int, int]] = []
-                    for _, dice, begin, size, name in sorted(found, key=lambda x: (-x[0], -x[1])):
-                        if dice >= least and all(begin >= b or begin + size <= a for a, b in taken):
-                            taken.append((begin, begin + size))
-                            rows.append(row + i)
-                            out.append((name, dice, begin, size + 1))
-            columns = list(zip(*out, strict=True)) or [()] * 4
-            types = (pa.string(), pa.float64(), pa.int64(), pa.int64())
+                    if near := [templates[k] for k in np.flatnonzero(shared >= needed).tolist()]:
+                        found = list(_notices(data[offsets[i] : offsets[i + 1]].tobytes(), pairs[at[i] : at[i + 1]], near, least))
+                        rows += [row + i] * len(found)
+                        out += found
+            columns = list(zip(*out, strict=True)) or [()] * 5
+            types = (pa.string(), pa.string(), pa.float64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(rows, pa.int64())), *[pa.array(c, t) for c, t in zip(columns, types, strict=True)]],
-                names=["doc_id", "license", "dice", "first_word", "n_words"],
+                names=["doc_id", "license", "version", "dice", "first_word", "n_words"],
             )
 
     return scan
 
 
 def license_notices(docs: DataFrame, templates: dict[str, str] | None = None, least: float = 0.8) -> DataFrame:
-    """One row for each row of ``docs`` and each template it holds.
-
-    Where windows of several templates overlap, the one with the largest lead
-    is reported (see ``best_window``).
-    ``dice`` is the likeness of the best window, which begins at word
-    ``first_word`` of the normalised text and has ``n_words`` words.  Null,
-    empty and one-word texts hold none, and templates of fewer than two words
-    are never found.  An empty table gives an empty result; other columns are
-    ignored.
+    """One row for each licence notice in each row of ``docs``, every place included.
+
+    ``version`` is the one stated in the notice or right after it, or null.
+    ``dice`` is the likeness of the notice, which begins at word ``first_word``
+    of the normalised text and has ``n_words`` words.  Null, empty and one-word
+    texts hold none, and templates of fewer than two words are never found.  An
+    empty table gives an empty result, repeated rows are reported as often as
+    they occur, and other columns are ignored.
     """
-    texts = [(name, text, False) for name, text in (TEMPLATES if templates is None else templates).items()]
+    texts = [(name, text, "text") for name, text in (TEMPLATES if templates is None else templates).items()]
     if templates is None:
-        texts += [(name, text, True) for name, text in LINES]
-    hashed = [(name, bigrams(text), is_line) for name, text, is_line in texts]
+        texts = [(name, text, "line" if name.endswith(" line") else "text") for name, text, _ in texts]
+        texts += [(*line, "line") for line in LINES] + [(*title, "title") for title in TITLES]
+    hashed = [(name, bigrams(text), form) for name, text, form in texts]
     hashed = [x for x in hashed if len(x[1])]
-    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, license string, dice double, first_word long, n_words long"
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, license string, version string, dice double, first_word long, n_words long"
     return docs.select("doc_id", "text").mapInArrow(_scan(hashed, least), schema)
 
 
