@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before kept, and its result is
 written before the next begins, so a lost executor costs no more than the
 stage it worked on.
+
+All stages but the last keep the columns of the documents, whatever their names.
+Null texts count as empty, repeated rows as copies of one text, long texts are
+read whole, and empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -39,8 +43,11 @@ def balanced_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document in sequences of 2048 tokens."""
-    return packed(docs)
+    """The tokens of every document and their place in sequences of 2048.
+
+    A sequence is the ``ids`` of the rows with its ``sequence_id``, in the order of ``offset``.
+    """
+    return packed(docs, with_ids=True)
 
 
 STAGES = [
