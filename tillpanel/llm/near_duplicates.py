@@ -274,7 +274,8 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     unique, as they are once exact copies are gone.
     """
     dropped = near_duplicates(docs, percent).where(~F.col("kept")).select(F.col("doc_id").alias("dropped")).distinct()
-    return docs.join(checkpoint_table(dropped, "dropped"), F.col("doc_id") == F.col("dropped"), "left_anti")
+    dropped = checkpoint_table(dropped, "dropped")
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped"], "left_anti")
 
 
 def document_neighbourhoods(spark: SparkSession, folder: str) -> DataFrame:
