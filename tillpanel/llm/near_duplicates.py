@@ -40,7 +40,7 @@ FINE = 8 * MINIMA
 #: More of them than this differ with a probability of about 1e-7.
 COARSE_LIMIT, FINE_LIMIT = 48, 257
 LOW_BITS = 0x5555555555555555
-#: Members of a bucket with more nodes than this are paired by their rarest shingles instead.
+#: Members of a bucket with more nodes than this outside its largest component are paired by their rarest shingles instead.
 LARGE = 64
 #: A pair is left out where one of so many earlier rare shingles has already brought it together.
 EARLIER = 16
@@ -177,6 +177,24 @@ def _similar_in_size(percent: int) -> Column:
     return 100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")
 
 
+def _with_largest(rows: DataFrame) -> DataFrame:
+    """``rows`` (key, component, ...) with the ``largest`` component of their key, and how many rows are in ``others``."""
+    groups = rows.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+    groups = groups.agg(F.max(F.struct("n", "component")).alias("x"), F.sum("n").alias("all"))
+    return rows.join(groups.select("key", F.col("x.component").alias("largest"), (F.col("all") - F.col("x.n")).alias("others")), "key")
+
+
+def _met(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs a and b of one key but different components, each once; the largest component isn't compared with itself."""
+    once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.component") < F.col("b.component"))
+    apart = (F.col("a.component") != F.col("b.component")) & once & _similar_in_size(percent)
+    return rows.where("component <> largest").alias("a").join(rows.alias("b"), F.col("a.key") == F.col("b.key")).where(apart)
+
+
+def _as_links(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a.node", "b.node").alias("u"), F.greatest("a.node", "b.node").alias("v"))
+
+
 def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (u, v) of nodes in different components, among them all whose sets are similar enough.
 
@@ -197,17 +215,9 @@ def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     rare = known.where((F.col("rank") + F.col("size") - F.col("known") <= first) & F.col("apart"))
     rare = rare.select("node", "component", "size", "key", F.collect_list("key").over(order.rowsBetween(-EARLIER, -1)).alias("earlier"))
     rare = checkpoint_table(rare, "rare-shingles")
-    groups = rare.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
-    largest = groups.agg(F.max(F.struct("n", "component")).alias("x")).select("key", F.col("x.component").alias("largest"))
-    rare = checkpoint_table(rare.join(largest, "key").join(sets.select("node", "fine"), "node"), "rare-shingles")
-    others = rare.where("component <> largest")
-    once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.component") < F.col("b.component"))
-    near = (
-        others.alias("a").join(rare.alias("b"), F.col("a.key") == F.col("b.key"))
-        .where((F.col("a.component") != F.col("b.component")) & once & _similar_in_size(percent))
-        .where(_agreeing("fine") & ~F.arrays_overlap("a.earlier", "b.earlier") & _closely_agreeing())
-    )
-    return near.select(F.least("a.node", "b.node").alias("u"), F.greatest("a.node", "b.node").alias("v")).distinct()
+    rare = checkpoint_table(_with_largest(rare).join(sets.select("node", "fine"), "node"), "rare-shingles")
+    first_met = ~F.arrays_overlap("a.earlier", "b.earlier")
+    return _as_links(_met(rare, percent).where(_agreeing("fine") & first_met & _closely_agreeing())).distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, hub_rounds: int = 2) -> DataFrame:
@@ -241,17 +251,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75, hub_rounds: int = 2) ->
         found = checkpoint_table(_confirmed(near, sets, percent), "links")
         links = found if links is None else links.union(found)
         members = checkpoint_table(_mixed_buckets(_components_of(members, links)), "buckets")
-    sizes = members.groupBy("key").agg(F.count("*").alias("nodes"))
-    members = checkpoint_table(members.join(sizes, "key").select("key", "node", "component", "nodes"), "buckets")
-    rest = checkpoint_table(members.where(F.col("nodes") <= LARGE).join(sets.drop("shingles"), "node"), "buckets")
+    members = checkpoint_table(_with_largest(members.select("key", "node", "component")), "buckets")
+    rest = checkpoint_table(members.where(F.col("others") <= LARGE).join(sets.drop("shingles"), "node"), "buckets")
     once = F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.key")
-    near = (
-        rest.alias("a").join(rest.alias("b"), F.col("a.key") == F.col("b.key"))
-        .where((F.col("a.component") < F.col("b.component")) & _similar_in_size(percent))
-        .where(_agreeing("fine") & once & _closely_agreeing())
-        .select(F.col("a.node").alias("u"), F.col("b.node").alias("v"))
-    )
-    crowded = members.where(F.col("nodes") > LARGE).select("node", "component").distinct()
+    near = _as_links(_met(rest, percent).where(_agreeing("fine") & once & _closely_agreeing()))
+    crowded = members.where(F.col("others") > LARGE).select("node", "component").distinct()
     near = near.union(pairs_by_rare_shingles(crowded.join(sets.drop("bands"), "node"), percent)).distinct()
     last = checkpoint_table(_confirmed(near, sets, percent), "links")
     links = last if links is None else links.union(last)
