@@ -45,3 +45,16 @@ def test_nearest_matches_all_products(spark):
         want += [(q, k, i, -s) for k, (s, i) in enumerate(best, 1)]
     assert sorted(map(tuple, top_k.nearest(table, table.where("vec_id % 7 = 0")).collect())) == want
     assert top_k.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_queries_are_dealt_to_the_blocks_and_not_sent_to_every_task(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "BLOCK", 40)
+    monkeypatch.setattr(top_k, "QUERIES", 9)
+    vectors = np.random.default_rng(4).normal(0, 0.2, (200, 4))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = top_k.nearest(table, table.where("vec_id % 4 = 0"), 3)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    whole = np.floor(vectors * 256).astype(int)
+    for q, own in {r.query_id: r for r in found.where("rank = 3").collect()}.items():
+        assert sorted((-int(whole[q] @ whole[i]), i) for i in range(200) if i != q)[2] == (-own.score, own.vec_id)
+    assert found.count() == 150

@@ -71,12 +71,15 @@ class ImpactIndex:
 
 def _search(k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, own = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
-                index = ImpactIndex(np.frombuffer(row["vectors"], np.int64).reshape(len(ids), -1))
+        indexed = None
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            block, own = (row["width"], row["block"]), np.frombuffer(row["ids"], np.int64)
+            vectors = np.frombuffer(row["vectors"], np.int64).reshape(len(own), -1)
+            if not row["asked"]:
+                indexed, ids, index = block, own, ImpactIndex(vectors)
+            elif indexed == block:
                 found = []
-                for number, query in zip(own, np.frombuffer(row["queries"], np.int64).reshape(len(own), -1), strict=True):
+                for number, query in zip(own, vectors, strict=True):
                     members, scores = index.best(query, k, np.flatnonzero(ids == number))
                     first = np.lexsort((ids[members], -scores))[:k]
                     found.append((np.full(len(first), number), ids[members][first], scores[first]))
@@ -137,9 +140,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     blocks, count = _blocks(quantised(vectors), BLOCK)
     asked, _ = _blocks(quantised(queries), QUERIES)
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))).alias("block")
-    asked = asked.select("width", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), every)
-    found = blocks.join(asked, ["width", "block"]).select("ids", "vectors", "query_ids", "queries")
-    found = found.repartition(max(8, count)).mapInArrow(_search(k), "query_id long, vec_id long, score long")
+    asked = asked.select("width", every, F.lit(True).alias("asked"), "ids", "vectors")
+    both = blocks.select("width", "block", F.lit(False).alias("asked"), "ids", "vectors").union(asked)
+    # A block comes before the queries that are sent to it, so its index is built once.
+    dealt = both.repartition(max(8, 4 * count), "width", "block").sortWithinPartitions("width", "block", "asked")
+    found = dealt.mapInArrow(_search(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
