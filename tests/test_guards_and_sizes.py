@@ -4,6 +4,7 @@ import pytest
 from oracle_check import compare, duck
 from pyspark.sql import functions as F
 
+from tillpanel.operators import grid
 from tillpanel.operators.aggregates import pivot_long
 from tillpanel.operators.grid import full_grid
 from tillpanel.operators.ranking import sample_rows
@@ -44,6 +45,14 @@ def test_full_grid_has_every_combination(spark):
     assert len(rows) == 8 and rows[0, 1, 7] == (2.0, 9.0) and rows[3, 2, 8] == (1.0, 4.0) and rows[0, 2, 7] == (0.0, None)
 
 
+def test_large_grids_are_dealt_to_more_tasks(spark, monkeypatch):
+    cells = spark.range(4000).selectExpr("id % 4 date_block_num", "id % 5 shop_id", "id div 20 item_id", "1D item_cnt_month", "2D item_price")
+    monkeypatch.setattr(grid, "TASK_ROWS", 100)
+    for found in (grid.full_grid(cells), grid.cumulative_grid(cells)):
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 4000 and len(sizes) > 16 and max(sizes) < 400
+
+
 def test_daily_item_and_shop_tables(spark, small_dir):
     clean, daily = cleaning.clean_sales(spark, small_dir), cleaning.daily_sales(spark, small_dir)
     total = F.sum("item_cnt_day")
