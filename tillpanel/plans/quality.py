@@ -9,6 +9,7 @@ from tillpanel.functions.dates import parse_day_first, strict_day_first
 from tillpanel.functions.shops import SHOP_MERGES
 from tillpanel.operators import profiling as Q
 from tillpanel.operators.contracts import bound_checks, check_verdicts, sales_contract_legacy
+from tillpanel.operators.grid import dealt
 from tillpanel.operators.similarity import similar_names
 from tillpanel.sources.tables import RetailTables
 
@@ -91,12 +92,14 @@ def quality_profile_frame(sales: DataFrame, years: tuple[int, int] = (2013, 2015
         F.count_if(qty > 3000).alias("quantity_above_3000"),
     )
     surplus = Q.duplicate_rows(sales, EXPORT_COLUMNS).agg(F.coalesce(F.sum("surplus"), F.lit(0)).alias("surplus_copies"))
+    lines, keys = sales.count(), ("_d", "shop_id", "item_id")
     repeated = (
-        sales.groupBy(day.alias("_d"), "shop_id", "item_id")
+        dealt(sales.select(day.alias("_d"), "shop_id", "item_id"), lines, *keys)
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_c"))
         .agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("repeated_keys"))
     )
-    distinct_lines = sales.select("line_no").distinct().agg(F.count("line_no").alias("distinct_line_no"))
+    distinct_lines = dealt(sales.select("line_no"), lines, "line_no").distinct().agg(F.count("line_no").alias("distinct_line_no"))
     late = Q.late_line_flags(sales.select("line_no", "date_block_num")).agg(F.count_if("late").alias("late_lines"))
     row = flat.select(
         "*",
