@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from tillpanel.operators import grid
 from tillpanel.operators.aggregates import pivot_long
+from tillpanel.operators.cleaning import dedupe_first
 from tillpanel.operators.grid import full_grid
+from tillpanel.operators.profiling import merge_duplicates
 from tillpanel.operators.ranking import sample_rows
 from tillpanel.plans import analytics, cleaning, features
 
@@ -53,6 +55,20 @@ def test_large_grids_are_dealt_to_more_tasks(spark, monkeypatch):
         assert sum(sizes) == 4000 and len(sizes) > 16 and max(sizes) < 400
 
 
+def test_groups_of_single_lines_are_dealt_to_more_tasks(spark, monkeypatch):
+    lines = spark.range(4000).selectExpr("id line_no", "1D item_cnt_day").repartition(1)
+    monkeypatch.setattr(grid, "TASK_ROWS", 100)
+    sizes = [r["count"] for r in merge_duplicates(lines, "item_cnt_day").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and len(sizes) > 16 and max(sizes) < 400
+
+
+def test_first_line_keeps_all_its_values(spark):
+    rows = [(1, 5.0, None, 3), (1, None, 2.0, 2), (1, 7.0, 7.0, None), (None, 1.0, 1.0, None)]
+    lines = spark.createDataFrame(rows, "item_id long, item_price double, item_cnt_day double, line_no long")
+    assert {tuple(r) for r in dedupe_first(lines, ["item_id"]).collect()} == {rows[1], rows[3]}
+    assert "Sort [" not in dedupe_first(lines, ["item_id"])._jdf.queryExecution().toString()
+
+
 def test_daily_item_and_shop_tables(spark, small_dir):
     clean, daily = cleaning.clean_sales(spark, small_dir), cleaning.daily_sales(spark, small_dir)
     total = F.sum("item_cnt_day")
