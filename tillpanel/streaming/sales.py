@@ -25,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillpanel.functions.dates import parse_day_first, strict_day_first
 from tillpanel.functions.shops import SHOP_MERGES, merge_shop_ids
-from tillpanel.operators.cleaning import filter_years
+from tillpanel.operators.cleaning import dedupe_first, filter_years
+from tillpanel.operators.grid import dealt
 from tillpanel.sources.tables import SALES_COLUMNS, ddl
 
 DAILY_KEY = ("date", "shop_id", "item_id")
@@ -98,14 +99,14 @@ def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
 def _new_lines_writer(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         where = (batch.sparkSession, f"{output}/lines", SEEN_LINES, _months(batch))
-        new, seen = batch.dropDuplicates(["line_no"]), _saved(*where)
+        new, seen = dealt(batch, batch.count(), "line_no").dropDuplicates(["line_no"]), _saved(*where)
         if seen is not None:
             new = new.join(seen.where(F.col("batch_id") < batch_id).select("line_no"), "line_no", "left_anti")
         _write_batch(new, f"{output}/lines", batch_id)
         saved = _saved(*where)
         if saved is not None:
-            own = saved.where(F.col("batch_id") == batch_id).groupBy(*DAILY_KEY)
-            totals = own.agg(F.sum("item_cnt_day").alias("units"), F.count(F.lit(1)).alias("lines"))
+            own = saved.where(F.col("batch_id") == batch_id)
+            totals = dealt(own, own.count(), *DAILY_KEY).groupBy(*DAILY_KEY).agg(F.sum("item_cnt_day").alias("units"), F.count(F.lit(1)).alias("lines"))
             _write_batch(totals, f"{output}/totals", batch_id)
 
     return write
@@ -134,7 +135,7 @@ def daily_sales_query(
 def read_daily_sales(spark: SparkSession, output: str) -> DataFrame:
     """The current table: the sums that the batches added to each key."""
     added = spark.read.schema(ADDED_TOTALS).parquet(f"{output}/totals")
-    return added.groupBy(*DAILY_KEY).agg(
+    return dealt(added, added.count(), *DAILY_KEY).groupBy(*DAILY_KEY).agg(
         F.coalesce(F.sum("units"), F.lit(0.0)).alias("units"), F.sum("lines").alias("lines")
     )
 
@@ -155,11 +156,7 @@ FIRST_LINE_COLUMNS = ("date", "shop_id", "item_id", "date_block_num", "item_pric
 
 def _first_lines_writer(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Lowest line number per key inside the batch; min_by combines map-side,
-        # so a key holding many lines never sits in one task.
-        firsts = batch.groupBy(*DAILY_KEY).agg(
-            F.min_by(F.struct(*FIRST_LINE_COLUMNS), "line_no").alias("line")
-        ).select("line.*")
+        firsts = dedupe_first(dealt(batch, batch.count(), *DAILY_KEY), DAILY_KEY)
         emitted = _saved(batch.sparkSession, output, STORED_FIRST_LINES, _months(batch))
         if emitted is not None:
             emitted = emitted.where(F.col("batch_id") < batch_id)
