@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillpanel.operators.contracts import Check, Contract, ContractError, check_verdicts, failure_cases, validate
+from tillpanel.operators.windows import add_trailing_medians, fill_prices
 from tillpanel.plans import analytics, cleaning, dense, features
 from tillpanel.plans.run import cast_to_types, contract_of, output_types, run_sales_features_frame
 from tillpanel.sources.files import parquet_sink
@@ -75,6 +76,21 @@ def test_dense_grid_is_dealt_by_item_once(spark, small_dir, job):
     assert plan[: plan.index("Union")].count("Exchange") == 1
 
 
+def test_prices_are_filled_from_one_sort(spark):
+    rows = spark.createDataFrame([(0, 1, 7, None), (0, 2, 7, 3.0), (1, 1, 7, None)], "date_block_num long, shop_id long, item_id long, item_price double")
+    filled = fill_prices(rows)
+    assert [r.item_price for r in filled.collect()] == [3.0] * 3
+    assert _plan(fill_prices(rows)).count("Sort [") == 1
+
+
+def test_trailing_medians_leave_out_missing_values_and_collect_no_frames(spark):
+    values = [4.0, None, 1.0, 9.0, 2.0]
+    rows = spark.createDataFrame([(1, 1, i, v) for i, v in enumerate(values)], "item_id long, shop_id long, date_block_num long, v double")
+    found = add_trailing_medians(rows, "v", (3,), min_periods=1)
+    assert [r.rolling_median_3 for r in found.orderBy("date_block_num").collect()] == [None, 4.0, 4.0, 2.5, 5.0]
+    assert "collect_list" not in _plan(found)
+
+
 def test_scans_read_only_the_needed_columns(spark, small_dir):
     plan = _plan(analytics.block_totals(spark, small_dir))
     assert "ReadSchema: struct<date_block_num:bigint,item_cnt_day:double>" in plan
