@@ -56,7 +56,7 @@ def test_large_grids_are_dealt_to_more_tasks(spark, monkeypatch):
 
 
 def test_groups_of_single_lines_are_dealt_to_more_tasks(spark, monkeypatch):
-    lines = spark.range(4000).selectExpr("id line_no", "1D item_cnt_day").repartition(1)
+    lines = spark.range(4000).selectExpr("id line_no", "id % 3 * 1D item_cnt_day").repartition(1)
     monkeypatch.setattr(grid, "TASK_ROWS", 100)
     sizes = [r["count"] for r in merge_duplicates(lines, "item_cnt_day").groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4000 and len(sizes) > 16 and max(sizes) < 400
