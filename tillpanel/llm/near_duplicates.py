@@ -44,6 +44,8 @@ LOW_BITS = 0x5555555555555555
 LARGE = 64
 #: A pair is left out where one of so many earlier rare shingles has already brought it together.
 EARLIER = 16
+#: Shingles are counted in so many cells, to tell rare ones from frequent ones.
+CELLS = 1 << 20
 
 _random = np.random.default_rng(20210)
 _FACTORS = _random.integers(0, 1 << 32, FINE, np.uint32) | np.uint32(1)
@@ -195,6 +197,42 @@ def _as_links(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a.node", "b.node").alias("u"), F.greatest("a.node", "b.node").alias("v"))
 
 
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return mixed(shingles.view(np.uint64)) % np.uint64(CELLS)
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cells, times = np.unique(_cells(batch["shingles"].flatten().to_numpy()), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(cells.view(np.int64)), pa.array(times)], names=["cell", "n"])
+
+
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How often the sets hold the shingles of each cell; an estimate for each shingle, never too low."""
+    found = sets.select("shingles").mapInArrow(_counted, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(CELLS, np.int64)
+    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return np.minimum(counts, 0xFFFFFFFF).astype(np.uint32)
+
+
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, component, size, rare): the first shingles of each set, rarest first, that a similar set must share one of."""
+    sent = sets.sparkSession.sparkContext.broadcast(shingle_counts(sets))
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, size = batch["shingles"].flatten().to_numpy(), batch["size"].to_numpy().astype(np.int64)
+            of = np.repeat(np.arange(len(size)), size)
+            shingles = shingles[np.lexsort((shingles, sent.value[_cells(shingles)], of))]
+            kept = size - (size * percent + 99) // 100 + 1
+            place = np.arange(len(of)) - (np.cumsum(size) - size)[of]
+            rare = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(kept)), pa.int32()), pa.array(shingles[place < kept[of]]))
+            yield pa.RecordBatch.from_arrays([batch["node"], batch["component"], batch["size"], rare], names=["node", "component", "size", "rare"])
+
+    rows = sets.select("node", "component", F.col("size").cast("long").alias("size"), "shingles")
+    return rows.mapInArrow(first, "node long, component long, size long, rare array<long>")
+
+
 def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (u, v) of nodes in different components, among them all whose sets are similar enough.
 
@@ -202,18 +240,16 @@ def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     to all sets, two of a similarity of at least ``percent`` share one of the
     first size - ceil(size * percent / 100) + 1 shingles of each.  With the
     rarest shingles first, sets that only share a passage many others hold
-    don't meet.  Where sets do meet, the largest component is never compared
-    with itself, and signatures are compared within the join.
+    don't meet.  Counts are estimated, which changes the order but loses no
+    pair, so that only these first shingles become rows of their own.  Where
+    sets do meet, the largest component is never compared with itself, and
+    signatures are compared within the join.
     """
-    each = sets.select("node", "component", "size", F.explode("shingles").alias("key"))
-    shared = each.groupBy("key").agg(F.count("*").alias("n"), (F.min("component") < F.max("component")).alias("apart"))
-    order = Window.partitionBy("node").orderBy("n", "key")
-    known = each.join(shared.where("n > 1"), "key").select(
-        "*", F.row_number().over(order).alias("rank"), F.count("*").over(Window.partitionBy("node")).alias("known")
-    )
-    first = F.expr(f"size - (size * {percent}L + 99) div 100 + 1")
-    rare = known.where((F.col("rank") + F.col("size") - F.col("known") <= first) & F.col("apart"))
-    rare = rare.select("node", "component", "size", "key", F.collect_list("key").over(order.rowsBetween(-EARLIER, -1)).alias("earlier"))
+    first = checkpoint_table(rarest_shingles(sets, percent), "rare-shingles")
+    each = first.select("node", "component", "size", F.posexplode("rare").alias("rank", "key"))
+    apart = each.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    before = Window.partitionBy("node").orderBy("rank").rowsBetween(-EARLIER, -1)
+    rare = each.join(apart, "key", "left_semi").select("node", "component", "size", "key", F.collect_list("key").over(before).alias("earlier"))
     rare = checkpoint_table(rare, "rare-shingles")
     rare = checkpoint_table(_with_largest(rare).join(sets.select("node", "fine"), "node"), "rare-shingles")
     first_met = ~F.arrays_overlap("a.earlier", "b.earlier")
