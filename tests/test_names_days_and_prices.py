@@ -85,6 +85,13 @@ def test_levels_are_the_best_of_all_choices():
         assert tuple(best_levels(prices, cost)) == min(choices, key=lambda c: (total(c), c))
 
 
+def test_levels_of_a_long_series_need_no_table_of_days_and_prices():
+    """A number for each day and price would take 300 GB here."""
+    prices = np.arange(200_000.0)
+    prices[:20], prices[150_000:] = 0.0, 150_000.0
+    assert best_levels(prices, 7).tolist() == [0.0] * 150_000 + [150_000.0] * 50_000
+
+
 def test_short_discounts_leave_the_level(spark):
     prices = [10.0] * 9 + [7.0] * 3 + [10.0] * 9 + [12.0] * 8
     lines = [(1, day(2 * i), p) for i, p in enumerate(prices)] + [(1, day(0), 8.0), (1, day(2), 99.0), (1, day(2), 10.0), (2, day(1), 1.0)]
