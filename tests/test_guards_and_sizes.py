@@ -11,6 +11,7 @@ from tillpanel.operators.grid import full_grid
 from tillpanel.operators.profiling import merge_duplicates
 from tillpanel.operators.ranking import sample_rows
 from tillpanel.plans import analytics, cleaning, features
+from tillpanel.plans.dense import build_features_dense_frame
 
 TYPES = "date string, date_block_num {0}, shop_id {0}, item_id {0}, item_price double, item_cnt_day double, line_no long"
 
@@ -80,3 +81,17 @@ def test_daily_item_and_shop_tables(spark, small_dir):
 
 def test_category_names_match_sql(spark, small_dir):
     assert compare(analytics.category_names(spark, small_dir), duck(small_dir), analytics.CATEGORY_NAMES_SQL) == []
+
+
+def test_a_part_of_the_dense_panel_has_the_rows_of_the_whole(spark):
+    """The months and shops that other items sold in count too."""
+    lines = [(b, s, i, float(b + s + i), 10.0 * i + b) for i in range(1, 5) for b in range(4) for s in range(3) if (b * s + i) % 3]
+    clean = spark.createDataFrame(lines, "date_block_num long, shop_id long, item_id long, item_cnt_day double, item_price double")
+    items = spark.createDataFrame([(i, f"item {i}", 1) for i in range(1, 5)], "item_id long, item_name string, item_category_id long")
+    categories = spark.createDataFrame([(1, "all")], "item_category_id long, item_category_name string")
+    shops = spark.createDataFrame([(s, f"city shop {s}") for s in range(3)], "shop_id long, shop_name string")
+    wanted = spark.createDataFrame([(2,), (3,), (3,), (9,), (None,)], "item_id long")
+    whole = build_features_dense_frame(clean, items, categories, shops)
+    part = build_features_dense_frame(clean, items, categories, shops, block=2, items_of=wanted)
+    rows = [tuple(r) for r in whole.where("date_block_num = 2 AND item_id IN (2, 3)").collect()]
+    assert len(rows) == 6 and sorted(map(str, rows)) == sorted(str(tuple(r)) for r in part.collect())
