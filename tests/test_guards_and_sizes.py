@@ -95,3 +95,13 @@ def test_a_part_of_the_dense_panel_has_the_rows_of_the_whole(spark):
     part = build_features_dense_frame(clean, items, categories, shops, block=2, items_of=wanted)
     rows = [tuple(r) for r in whole.where("date_block_num = 2 AND item_id IN (2, 3)").collect()]
     assert len(rows) == 6 and sorted(map(str, rows)) == sorted(str(tuple(r)) for r in part.collect())
+
+
+def test_a_bad_month_in_a_repeated_line_is_counted(spark):
+    """The first line of the key is fine."""
+    lines = [("1.1.2013", "0", 1, 1, 5.0, 1.0, 1), ("01.01.2013", "x", 1, 1, 5.0, 1.0, 2), ("2.1.2013", None, 1, 1, 5.0, 1.0, 3)]
+    sales = spark.createDataFrame(
+        lines, "date string, date_block_num string, shop_id long, item_id long, item_price double, item_cnt_day double, line_no long"
+    )
+    with pytest.raises(ValueError, match="2 rows have a null or non-integer date_block_num"):
+        cleaning.clean_sales_frame(sales)

@@ -17,8 +17,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The rank of an approximate quantile is off by at most a part of the rows in so many.
+#: The rank of an approximate quantile is most likely off by less than two parts of the rows in so many.
 ACCURACY = 10_000
+#: Size of the sketches that give them.
+SKETCH = 30_000
 
 #: Rows, least and greatest value of a piece.
 Piece = tuple[int, float, float]
@@ -27,7 +29,8 @@ Piece = tuple[int, float, float]
 def _around(v: Column, shares: Iterable[float]) -> Column:
     """Approximate quantiles of ``v`` that most likely enclose the values at ``shares`` of its rows."""
     near = sorted({min(1.0, max(0.0, s + d / ACCURACY)) for s in shares for d in (-2, 2)})
-    return F.percentile_approx(v, F.array(*map(F.lit, near)), F.lit(ACCURACY))
+    sketch = F.kll_sketch_agg_double(v, F.lit(SKETCH))
+    return F.when(F.count(v) > 0, F.kll_sketch_get_quantile_double(sketch, F.array(*map(F.lit, near))))
 
 
 def _cut(rows: DataFrame, pivots: Iterable[float]) -> list[Piece]:
@@ -75,10 +78,11 @@ def exact_quantiles(
     says how many rows of a piece are sorted at once; it doesn't change the
     result.
     """
-    out = {}
-    for c in cols:
-        rows = df.select(F.col(c).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-        n, pivots = rows.agg(F.count("v"), _around(F.col("v"), probs)).first()
+    out, numbers = {}, [F.col(c).cast("double") for c in cols]
+    known = df.select([F.when(~F.isnan(v), v).alias(f"v{i}") for i, v in enumerate(numbers)])
+    near = known.agg(*[F.struct(F.count(v), _around(F.col(v), probs)) for v in known.columns]).first() if cols else []
+    for c, v, (n, pivots) in zip(cols, known.columns, near):
+        rows = known.select(F.col(v).alias("v")).where("v IS NOT NULL")
         if not n:
             out[c] = [None] * len(probs)
             continue

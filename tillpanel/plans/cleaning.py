@@ -36,12 +36,19 @@ AUDIT_REASONS = ("duplicate", "negative", "outside_years", "kept")
 
 
 def _first_lines(sales: DataFrame, merges: dict[int, int] | None) -> tuple[DataFrame, int]:
-    """The first line of each (date, merged shop, item), saved for all later steps, and the number of lines read."""
-    counts = check_parsed(sales)
+    """The first line of each (date, merged shop, item), saved for all later steps, and the number of lines read.
+
+    Lines without a valid month come first of their key, so a bad value in any
+    line shows in the saved ones.  Only then are the bad lines counted.
+    """
+    lines = sales.count()
     staged = coerce_ids(parse_dates(sales))
     staged = merge_shop_ids(staged, "shop_id", SHOP_MERGES if merges is None else merges)
-    first = dedupe_first(dealt(staged, counts["lines"], *DEDUPE_KEYS)).select(*CLEAN_COLUMNS)
-    return checkpoint_table(first, "first-lines"), counts["lines"]
+    staged = staged.withColumn("line_no", F.when(F.col("date_block_num").isNull(), F.lit(-(2**63))).otherwise(F.col("line_no").cast("bigint")))
+    first = checkpoint_table(dedupe_first(dealt(staged, lines, *DEDUPE_KEYS)).select(*CLEAN_COLUMNS), "first-lines")
+    if not first.where(" OR ".join(f"{c} IS NULL" for c in (*DEDUPE_KEYS, "date_block_num"))).isEmpty():
+        check_parsed(sales)
+    return first, lines
 
 
 def _audited(first: DataFrame, lines: int, years: tuple[int, int]) -> tuple[DataFrame, dict[str, int]]:
@@ -79,8 +86,8 @@ def clean_sales_with_audit(
     keep the years; clip quantity, then price, to their 1% / 99% quantiles
     over the kept rows.
 
-    The raw lines are read by one guard scan and deduplicated once: the first
-    lines are saved, and counts, clip bounds and result are taken from there.
+    The raw lines are parsed and deduplicated once: the first lines are saved,
+    and the guard, counts, clip bounds and result are taken from there.
     """
     kept, audit = _audited(*_first_lines(sales, merges), years)
     if clip_probs is not None:
