@@ -1,5 +1,7 @@
 """A till export in CSV files: names with odd characters, spread lines, a missing file."""
 
+from pathlib import Path
+
 import pytest
 
 from tillpanel.plans.cleaning import clean_csv_export
@@ -38,6 +40,12 @@ def test_names_come_back_unchanged(spark, export):
     assert {r.item_id: r.item_name for r in saved.collect()} == {i: r.item_name for i, r in rows.items()}
 
 
+def test_the_saved_export_is_compressed(spark, export):
+    clean_csv_export(spark, export, f"{export}/clean.csv")
+    files = list(Path(f"{export}/clean.csv").glob("part-*"))
+    assert files and all(f.name.endswith(".csv.gz") for f in files)
+
+
 @pytest.mark.parametrize("missing", ["sales_train", "item_catalog", "item_categories", "shops"])
 def test_a_missing_file_is_named(spark, export, missing, tmp_path_factory):
     other = tmp_path_factory.mktemp("partial")

@@ -189,7 +189,7 @@ def quality_clean(spark: SparkSession, source: str) -> DataFrame:
 
 
 def clean_csv_export(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Clean an export that comes as CSV files and save it, with its names, as CSV in ``output``.
+    """Clean an export that comes as CSV files and save it, with its names, as gzipped CSV in ``output``.
 
     ``folder`` holds ``sales_train.csv``, ``item_catalog.csv``,
     ``item_categories.csv`` and ``shops.csv``, each a file or a folder of
@@ -203,7 +203,7 @@ def clean_csv_export(spark: SparkSession, folder: str, output: str) -> DataFrame
     named = clean_sales_frame(sales).join(items, "item_id", "left").join(categories, "item_category_id", "left").join(shops, "shop_id", "left")
     columns = (*CLEAN_COLUMNS, "item_name", "item_category_id", "item_category_name", "shop_name")
     clean = checkpoint_table(named.select(*columns), "clean-csv-export")
-    csv_sink(clean, output)
+    csv_sink(clean, output, "gzip")
     return clean
 
 

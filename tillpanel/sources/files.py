@@ -46,9 +46,13 @@ def csv_scan(spark: SparkSession, path: str, columns: dict[str, str] | None = No
     )
 
 
-def csv_sink(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a new folder of headed CSV files that :func:`csv_scan` reads back unchanged."""
-    df.write.options(**CSV_FORMAT).csv(path)
+def csv_sink(df: DataFrame, path: str, compression: str | None = None) -> None:
+    """Write ``df`` as a new folder of headed CSV files that :func:`csv_scan` reads back unchanged.
+
+    ``compression`` (such as ``gzip``) suits wide rows with repeated names; each
+    file is then read by one task.
+    """
+    df.write.options(**CSV_FORMAT).csv(path, compression=compression)
 
 
 def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
